@@ -74,17 +74,23 @@ def _tagged_rows(profile: str, source: str) -> str:
 )"""
 
 
+def _polar_rows(profile: str, source: str) -> str:
+    """Tagged rows of ``source`` with ``polarity`` and the report ``words`` of their text."""
+    return f"""(
+  SELECT * FROM (
+    SELECT t.* EXCLUDE (cat_tokens), {_POLARITY} AS polarity, {_words('lower(t.text)', 'sw.stops')} AS words
+    FROM (SELECT *, {_stars('raw_stars')} AS stars FROM
+          (SELECT * EXCLUDE (stars), stars AS raw_stars FROM {_tagged_rows(profile, source)})) t,
+         {_stops(profile)} sw
+  ) WHERE polarity IS NOT NULL
+)"""
+
+
 def _cuisine_word_counts(profile: str, source: str) -> str:
     return f"""(
   SELECT cuisine, polarity, word, count(*) AS n
-  FROM (
-    SELECT cuisine, polarity, unnest(words) AS word FROM (
-      SELECT cuisine, {_POLARITY} AS polarity, {_words('lower(text)', 'sw.stops')} AS words
-      FROM (SELECT *, {_stars('raw_stars')} AS stars FROM
-            (SELECT * EXCLUDE (stars, cat_tokens), stars AS raw_stars
-             FROM {_tagged_rows(profile, source)})) t, {_stops(profile)} sw
-    ) WHERE polarity IS NOT NULL
-  ) GROUP BY ALL
+  FROM (SELECT cuisine, polarity, unnest(words) AS word FROM {_polar_rows(profile, source)})
+  GROUP BY ALL
 )"""
 
 
@@ -138,3 +144,356 @@ REPORT_TABLE = f"SELECT * FROM {_report_sections('full', _FULL_JOINED)}"
 SAMPLE_TOP_WORDS = f"SELECT * FROM {_top_words('sample', _SAMPLE_JOINED)}"
 
 SAMPLE_REPORT_LINES = _report_lines("sample", _SAMPLE_JOINED)
+
+# ------------------------------------------------------- prepared and profiles
+
+_WRITTEN_DT = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+_WRITTEN_D = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_WRITTEN_US = r"[0-9]{2}/[0-9]{2}/[0-9]{4}"
+
+
+def _written(x: str) -> str:
+    return (f"CASE WHEN regexp_full_match({x}, {_q(_WRITTEN_DT)}) THEN try_strptime({x}, '%Y-%m-%d %H:%M:%S') "
+            f"WHEN regexp_full_match({x}, {_q(_WRITTEN_D)}) THEN try_strptime({x}, '%Y-%m-%d') "
+            f"WHEN regexp_full_match({x}, {_q(_WRITTEN_US)}) THEN try_strptime({x}, '%m/%d/%Y') END")
+
+
+def _bracketed(x: str) -> str:
+    return f"CASE WHEN {x} IS NULL THEN NULL ELSE '[' || array_to_string({x}, ', ') || ']' END"
+
+
+_REVIEW_COLS = "review_id, user_id, business_id, stars, date, text, useful, funny, cool, ingested_at"
+_BUSINESS_COLS = ("business_id, name, neighborhood, address, city, state, postal_code, latitude, "
+                  "longitude, stars, review_count, is_open, categories")
+
+REVIEW_BUSINESS_JOIN = """
+SELECT r.business_id, r.review_id, r.user_id, r.stars, r.date, r.text, r.ingested_at, b.name, b.categories
+FROM reviews r JOIN businesses b ON r.business_id = b.business_id
+"""
+
+_RATED = f"""(
+  SELECT review_id, ingested_at, stars, text, categories, {_LABEL} AS rating_label FROM (
+    SELECT r.review_id, r.ingested_at, {_stars('r.stars')} AS stars, lower(r.text) AS text,
+           {_bracketed(_words('b.categories', 'sw.stops'))} AS categories
+    FROM reviews r JOIN businesses b ON r.business_id = b.business_id, {_stops('full')} sw)
+)"""
+
+RATED_REVIEWS = f"SELECT * FROM {_RATED}"
+
+PARSE_STAR_RATINGS = f"SELECT review_id, ingested_at, stars AS stars_raw, {_stars('stars')} AS stars FROM reviews"
+
+NORMALIZE_BUSINESS_CATEGORIES = f"""
+SELECT business_id, categories AS categories_raw, tok AS tokens, {_bracketed('tok')} AS categories
+FROM (SELECT b.business_id, b.categories, {_words('b.categories', 'sw.stops')} AS tok
+      FROM businesses b, {_stops('full')} sw)
+"""
+
+_REVIEW_WORD_TOKENS = f"""(
+  SELECT review_id, ingested_at, {_words('lower(text)', 'sw.stops')} AS words
+  FROM reviews, {_stops('full')} sw
+)"""
+
+REVIEW_WORD_TOKENS = f"SELECT * FROM {_REVIEW_WORD_TOKENS}"
+
+REVIEW_WORDS = f"""
+SELECT review_id, ingested_at, generate_subscripts(words, 1) AS pos, unnest(words) AS word
+FROM {_REVIEW_WORD_TOKENS}
+"""
+
+_JAVA_SPACE = r"[ \t\n\x0B\f\r]"
+
+ML_REVIEW_TOKENS = f"""
+SELECT review_id, ingested_at,
+       CASE WHEN trimmed = '' AND low <> '' THEN []::VARCHAR[]
+            ELSE regexp_split_to_array(trimmed, {_q(_JAVA_SPACE)}) END AS tokens
+FROM (SELECT review_id, ingested_at, lower(text) AS low,
+             regexp_replace(lower(text), {_q(_JAVA_SPACE + '+$')}, '') AS trimmed
+      FROM reviews WHERE text IS NOT NULL)
+"""
+
+CATEGORY_TOKEN_COUNTS = f"""
+WITH bt AS (SELECT b.business_id, unnest(list_distinct({_words('b.categories', 'sw.stops')})) AS token
+            FROM businesses b, {_stops('full')} sw),
+     rc AS (SELECT business_id, count(*) AS c FROM reviews WHERE business_id IS NOT NULL GROUP BY 1)
+SELECT token, count(*) AS n, coalesce(sum(rc.c), 0) AS reviews
+FROM bt LEFT JOIN rc ON bt.business_id = rc.business_id GROUP BY token
+"""
+
+JOINED_NULL_COUNTS = f"""
+SELECT count_if({_stars('r.stars')} IS NULL) AS stars, count_if(r.text IS NULL) AS text,
+       count_if(b.categories IS NULL) AS categories
+FROM reviews r JOIN businesses b ON r.business_id = b.business_id
+"""
+
+REVIEW_STARS_HISTOGRAM = f"""
+SELECT {_stars('r.stars')} AS stars, count(*) AS n
+FROM reviews r JOIN businesses b ON r.business_id = b.business_id GROUP BY 1
+"""
+
+RAW_CATEGORIES_HISTOGRAM = """
+SELECT b.categories, count(*) AS n
+FROM reviews r JOIN businesses b ON r.business_id = b.business_id GROUP BY 1
+"""
+
+REVIEW_NULL_COUNTS = "SELECT " + ", ".join(
+    f"count_if({c} IS NULL) AS {c}" for c in _REVIEW_COLS.split(", ")) + " FROM reviews"
+
+BUSINESS_NULL_COUNTS = "SELECT " + ", ".join(
+    f"count_if({c} IS NULL) AS {c}" for c in _BUSINESS_COLS.split(", ")) + " FROM businesses"
+
+DESCRIBE_JOINED_COLUMNS = f"""
+WITH rated AS {_RATED}
+SELECT 'stars' AS "column", count(stars) AS count, avg(stars) AS mean, stddev_samp(stars) AS stddev,
+       CAST(min(stars) AS VARCHAR) AS min, CAST(max(stars) AS VARCHAR) AS max FROM rated
+UNION ALL
+SELECT 'text', count(text), NULL, NULL, min(text), max(text) FROM rated
+UNION ALL
+SELECT 'categories', count(categories), NULL, NULL, min(categories), max(categories) FROM rated
+"""
+
+_DECIMAL = r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _float(x: str) -> str:
+    t = f"regexp_replace({x}, {_q('^' + _JAVA_SPACE + '+|' + _JAVA_SPACE + '+$')}, '', 'g')"
+    return f"CASE WHEN regexp_full_match({t}, {_q(_DECIMAL)}) THEN TRY_CAST({t} AS FLOAT) END"
+
+
+CAST_ALL_FLOAT = f"""
+SELECT review_id, ingested_at, CAST(stars AS FLOAT) AS stars, {_float('text')} AS text,
+       {_float('categories')} AS categories
+FROM {_RATED}
+"""
+
+DROP_NULL_ANY = f"""
+SELECT * FROM {_RATED} WHERE stars IS NOT NULL AND text IS NOT NULL AND categories IS NOT NULL
+"""
+
+DROP_NULL_ALL = f"""
+SELECT * FROM {_RATED} WHERE stars IS NOT NULL OR text IS NOT NULL OR categories IS NOT NULL
+"""
+
+DISTINCT_TEXT_CATEGORIES = f"SELECT DISTINCT text, categories FROM {_RATED}"
+
+# ---------------------------------------------------------------- analytics
+
+_FULL_JOINED_WIDE = ("(SELECT r.review_id, r.ingested_at, r.business_id, r.stars, r.date, r.text, "
+                     "b.categories, b.city, b.state FROM reviews r JOIN businesses b "
+                     "ON r.business_id = b.business_id)")
+
+CUISINE_SENTIMENT_COUNTS = f"""
+SELECT cuisine, {_LABEL} AS rating_label, count(*) AS n
+FROM (SELECT cuisine, {_stars('stars')} AS stars FROM {_tagged_rows('full', _FULL_JOINED_WIDE)})
+GROUP BY ALL
+"""
+
+CUISINE_COVERAGE = f"""
+WITH kw AS {_keywords('full')},
+bt AS (SELECT b.business_id, {_words('b.categories', 'sw.stops')} AS toks
+       FROM businesses b, {_stops('full')} sw),
+bm AS (SELECT kw.cuisine, count(DISTINCT bt.business_id) AS businesses
+       FROM bt JOIN kw ON len(list_filter(bt.toks, lambda t: contains(t, kw.keyword))) > 0 GROUP BY 1),
+jr AS (SELECT cuisine, count(*) AS reviews, count_if(s >= 4) AS positive, count_if(s <= 2) AS negative
+       FROM (SELECT cuisine, {_stars('stars')} AS s FROM {_tagged_rows('full', _FULL_JOINED_WIDE)})
+       GROUP BY 1)
+SELECT kw.cuisine, coalesce(bm.businesses, 0) AS businesses, coalesce(jr.reviews, 0) AS reviews,
+       coalesce(jr.positive, 0) AS positive, coalesce(jr.negative, 0) AS negative
+FROM kw LEFT JOIN bm ON kw.cuisine = bm.cuisine LEFT JOIN jr ON kw.cuisine = jr.cuisine
+"""
+
+CUISINE_MONTHLY_POLARITY = f"""
+SELECT strftime(w, '%Y-%m') AS month, cuisine, polarity, count(*) AS n
+FROM (SELECT cuisine, polarity, {_written('date')} AS w FROM {_polar_rows('full', _FULL_JOINED_WIDE)})
+WHERE w IS NOT NULL GROUP BY ALL
+"""
+
+YEARLY_CUISINE_RATINGS = f"""
+SELECT CAST(year(w) AS INTEGER) AS year, cuisine, count(*) AS reviews, avg(s) AS mean_rating
+FROM (SELECT cuisine, {_stars('stars')} AS s, {_written('date')} AS w
+      FROM {_tagged_rows('full', _FULL_JOINED_WIDE)})
+WHERE w IS NOT NULL AND s BETWEEN 1 AND 5 GROUP BY ALL
+"""
+
+BUSINESS_RATING_DRIFT = f"""
+WITH r AS (SELECT business_id, count(*) AS reviews, avg(s) AS review_mean
+           FROM (SELECT business_id, {_stars('stars')} AS s FROM reviews)
+           WHERE business_id IS NOT NULL AND s BETWEEN 1 AND 5 GROUP BY 1),
+     b AS (SELECT business_id, max(stars) AS listed_stars FROM businesses GROUP BY 1)
+SELECT r.business_id, b.listed_stars, r.reviews, r.review_mean, r.review_mean - b.listed_stars AS drift
+FROM r JOIN b ON r.business_id = b.business_id
+"""
+
+CUISINE_WORD_REVIEW_COUNTS = f"""
+SELECT cuisine, polarity, word, count(*) AS n
+FROM (SELECT cuisine, polarity, unnest(list_distinct(words)) AS word
+      FROM {_polar_rows('full', _FULL_JOINED_WIDE)})
+GROUP BY ALL
+"""
+
+REVIEW_LENGTH_STATS = f"""
+SELECT cuisine, polarity, count(*) AS reviews, sum(len) AS words, sum(len) / count(*) AS mean_words,
+       max(len) AS max_words
+FROM (SELECT cuisine, polarity, coalesce(len(words), 0) AS len FROM {_polar_rows('full', _FULL_JOINED_WIDE)})
+GROUP BY ALL
+"""
+
+CUISINE_DISTINCTIVE_WORDS = f"""
+WITH c AS {_cuisine_word_counts('full', _FULL_JOINED_WIDE)},
+pw AS (SELECT cuisine, word, sum(CASE WHEN polarity = 'Positive' THEN n ELSE 0 END) AS p,
+              sum(CASE WHEN polarity = 'Negative' THEN n ELSE 0 END) AS q FROM c GROUP BY ALL),
+tot AS (SELECT cuisine, sum(p) AS pt, sum(q) AS qt, count(*) AS v FROM pw GROUP BY 1),
+sc AS (SELECT pw.cuisine, word, ln(((p + 1) / (q + 1)) * ((qt + v) / (pt + v))) AS score
+       FROM pw JOIN tot ON pw.cuisine = tot.cuisine WHERE p + q >= 5)
+SELECT cuisine, 'Positive' AS polarity, rank, word, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY cuisine ORDER BY score DESC, word) AS rank FROM sc)
+WHERE rank <= 15
+UNION ALL
+SELECT cuisine, 'Negative' AS polarity, rank, word, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY cuisine ORDER BY score ASC, word) AS rank FROM sc)
+WHERE rank <= 15
+"""
+
+CUISINE_BIGRAM_TOP = f"""
+SELECT cuisine, polarity, rank, bigram, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY cuisine, polarity ORDER BY n DESC, bigram) AS rank FROM (
+    SELECT cuisine, polarity, bigram, count(*) AS n FROM (
+      SELECT cuisine, polarity,
+             unnest(list_transform(range(1, len(words)), lambda i: words[i] || ' ' || words[i + 1])) AS bigram
+      FROM {_polar_rows('full', _FULL_JOINED_WIDE)})
+    GROUP BY ALL))
+WHERE rank <= 15
+"""
+
+CITY_CUISINE_TOP_WORDS = f"""
+SELECT city, state, cuisine, polarity, rank, word, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY city, state, cuisine, polarity ORDER BY n DESC, word) AS rank
+  FROM (SELECT city, state, cuisine, polarity, word, count(*) AS n
+        FROM (SELECT city, state, cuisine, polarity, unnest(words) AS word
+              FROM {_polar_rows('full', _FULL_JOINED_WIDE)})
+        GROUP BY ALL))
+WHERE rank <= 10
+"""
+
+
+def _review_words_by(key: str, where: str) -> str:
+    return f"""(
+  SELECT {key}, word, count(*) AS n FROM (
+    SELECT {key}, unnest({_words('lower(text)', 'sw.stops')}) AS word
+    FROM (SELECT *, {_POLARITY} AS polarity FROM
+          (SELECT business_id, text, {_stars('stars')} AS stars FROM reviews)), {_stops('full')} sw
+    WHERE {where})
+  GROUP BY ALL
+)"""
+
+
+BUSINESS_TOP_WORDS = f"""
+SELECT business_id, polarity, rank, word, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY business_id, polarity ORDER BY n DESC, word) AS rank
+  FROM {_review_words_by('business_id, polarity', 'business_id IS NOT NULL AND polarity IS NOT NULL')})
+WHERE rank <= 10
+"""
+
+TOP_WORDS_PER_STAR = f"""
+SELECT CAST(stars AS INTEGER) AS stars, rank, word, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY stars ORDER BY n DESC, word) AS rank
+  FROM {_review_words_by('stars', 'stars BETWEEN 1 AND 5')})
+WHERE rank <= 20
+"""
+
+PER_CUISINE_REVIEW_SAMPLE = f"""
+SELECT cuisine, review_id, ingested_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY cuisine ORDER BY md5('42:' || review_id), review_id, ingested_at) AS rn
+  FROM (SELECT DISTINCT cuisine, review_id, ingested_at FROM {_tagged_rows('full', _FULL_JOINED_WIDE)}))
+WHERE rn <= 100
+"""
+
+KEYWORD_NEAR_MISSES = f"""
+SELECT DISTINCT b.business_id, b.categories, k.cuisine
+FROM (SELECT DISTINCT business_id, categories FROM businesses) b, {_keywords('full')} k, {_stops('full')} sw
+WHERE contains(lower(b.categories), lower(k.keyword))
+  AND NOT coalesce(len(list_filter({_words('b.categories', 'sw.stops')},
+                                   lambda t: contains(t, k.keyword))) > 0, false)
+"""
+
+# --------------------------------------------------------------------- feed
+
+HOT_KEY_REPORT = """
+WITH n AS (SELECT count(*) AS total FROM reviews)
+SELECT 'business' AS kind, rank, value, rows, rows / total AS share FROM (
+  SELECT business_id AS value, count(*) AS rows,
+         row_number() OVER (ORDER BY count(*) DESC, business_id) AS rank
+  FROM reviews WHERE business_id IS NOT NULL GROUP BY 1), n
+WHERE rank <= 20
+UNION ALL
+SELECT 'user' AS kind, rank, value, rows, rows / total AS share FROM (
+  SELECT user_id AS value, count(*) AS rows, row_number() OVER (ORDER BY count(*) DESC, user_id) AS rank
+  FROM reviews WHERE user_id IS NOT NULL GROUP BY 1), n
+WHERE rank <= 20
+"""
+
+ORPHAN_REVIEWS = """
+SELECT business_id, count(*) AS reviews FROM reviews r
+WHERE NOT EXISTS (SELECT 1 FROM businesses b WHERE b.business_id = r.business_id)
+GROUP BY 1
+"""
+
+BUSINESSES_WITHOUT_REVIEWS = """
+SELECT DISTINCT business_id FROM businesses b
+WHERE NOT EXISTS (SELECT 1 FROM reviews r WHERE r.business_id = b.business_id)
+"""
+
+DUPLICATE_REVIEW_ROWS = f"""
+SELECT review_id, ingested_at, count(*) AS copies FROM reviews
+GROUP BY {_REVIEW_COLS} HAVING count(*) >= 2
+"""
+
+LATEST_REVIEW_VERSIONS = f"""
+SELECT {_REVIEW_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY ingested_at DESC) AS rn FROM reviews)
+WHERE rn = 1
+"""
+
+LATE_REVIEWS = f"""
+SELECT review_id, ingested_at, w AS written_at, (epoch_us(ingested_at) - epoch_us(w)) // 86400000000 AS delay_days
+FROM (SELECT DISTINCT review_id, ingested_at, {_written('date')} AS w FROM reviews)
+WHERE w IS NOT NULL AND epoch_us(ingested_at) - epoch_us(w) > 30 * 86400000000
+"""
+
+REVIEWERS_PER_BUSINESS = """
+SELECT business_id, count(DISTINCT user_id) AS reviewers, count(*) AS reviews
+FROM reviews WHERE business_id IS NOT NULL GROUP BY 1
+"""
+
+_CHECKED = f"""(
+  SELECT *, CASE
+      WHEN NOT coalesce(regexp_full_match(review_id, '[A-Za-z0-9_-]{{22}}'), false) THEN 'bad_review_id'
+      WHEN business_id IS NULL THEN 'missing_business'
+      WHEN NOT coalesce(s BETWEEN 1 AND 5, false) THEN 'bad_stars'
+      WHEN w IS NULL THEN 'bad_date'
+      WHEN text IS NULL THEN 'missing_text' END AS reason
+  FROM (SELECT *, {_stars('stars')} AS s, {_written('date')} AS w FROM (SELECT DISTINCT * FROM reviews))
+)"""
+
+INGEST_REVIEWS = f"""
+SELECT review_id, user_id, business_id, s AS stars, w AS written_at, text, useful, funny, cool, ingested_at
+FROM {_CHECKED} WHERE reason IS NULL
+"""
+
+REVIEW_QUARANTINE = f"SELECT review_id, ingested_at, reason FROM {_CHECKED} WHERE reason IS NOT NULL"
+
+_TRIM_SPACE = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
+
+INGEST_BUSINESSES = f"""
+WITH d AS (SELECT DISTINCT * FROM businesses),
+one AS (SELECT business_id FROM d GROUP BY 1 HAVING count(*) = 1),
+parts AS (SELECT d.*, list_filter(list_transform(regexp_split_to_array(categories, '[;,]'),
+                                                 lambda x: regexp_replace(x, {_q(_TRIM_SPACE)}, '', 'g')),
+                                  lambda x: x <> '') AS cl
+          FROM d WHERE business_id IN (SELECT business_id FROM one))
+SELECT business_id, name, neighborhood, address, city, state, postal_code,
+       CASE WHEN isnan(latitude) THEN NULL ELSE latitude END AS latitude,
+       CASE WHEN isnan(longitude) THEN NULL ELSE longitude END AS longitude,
+       stars, review_count, is_open,
+       list_filter(cl, lambda x, i: list_position(cl, x) = i) AS categories
+FROM parts
+"""
