@@ -1,0 +1,72 @@
+"""Feature-slot hashing identical to ``pyspark.ml.feature.HashingTF``.
+
+HashingTF places a term with 32-bit MurmurHash3 (x86 variant, seed 42) of its
+UTF-8 bytes, then a non-negative modulo. Spark SQL's ``hash`` function uses a
+variant that mixes trailing bytes differently, so it cannot stand in; this
+module carries the standard algorithm for use inside an Arrow-batched pandas
+UDF.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+SEED = 42
+_C1 = 0xCC9E2D51
+_C2 = 0x1B873593
+_MASK = 0xFFFFFFFF
+
+
+def _rotl(x: int, r: int) -> int:
+    return ((x << r) | (x >> (32 - r))) & _MASK
+
+
+def murmur3_32(data: bytes, seed: int = SEED) -> int:
+    """MurmurHash3 x86 32-bit of ``data`` as a signed 32-bit integer."""
+    h = seed & _MASK
+    n = len(data)
+    blocks = n // 4
+    for i in range(blocks):
+        k = int.from_bytes(data[4 * i:4 * i + 4], "little")
+        k = (k * _C1) & _MASK
+        k = _rotl(k, 15)
+        k = (k * _C2) & _MASK
+        h ^= k
+        h = _rotl(h, 13)
+        h = (h * 5 + 0xE6546B64) & _MASK
+    tail = data[4 * blocks:]
+    k = 0
+    if len(tail) >= 3:
+        k ^= tail[2] << 16
+    if len(tail) >= 2:
+        k ^= tail[1] << 8
+    if len(tail) >= 1:
+        k ^= tail[0]
+        k = (k * _C1) & _MASK
+        k = _rotl(k, 15)
+        k = (k * _C2) & _MASK
+        h ^= k
+    h ^= n
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & _MASK
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & _MASK
+    h ^= h >> 16
+    return h - (1 << 32) if h & 0x80000000 else h
+
+
+def slot(term: str, num_features: int) -> int:
+    """The HashingTF feature index of ``term``."""
+    return murmur3_32(term.encode("utf-8")) % num_features
+
+
+def feature_slot(term_col, num_features: int):
+    """Column of HashingTF feature indices for a string column (NULL stays NULL)."""
+
+    @F.pandas_udf(T.IntegerType())
+    def _slots(terms: pd.Series) -> pd.Series:
+        return terms.map(lambda t: None if t is None else slot(t, num_features)).astype("Int32")
+
+    return _slots(term_col)
