@@ -36,6 +36,11 @@ SPACE = r"[\t\n\x0B\f\r\x85\p{Z}]+"
 STEM = r"(?i)^(.*?)(?:n't|'s|'m|'d|'ll|'re|'ve)?'?[.]?'?$"
 # A word: letters only, in any script.
 ALPHA = r"^\p{L}+$"
+# STEM and ALPHA in one pass: the stem of a piece when that stem is all
+# letters, else ''. A greedy letter run finds the same split as the lazy
+# STEM, because the only ending that starts with a letter is n't and the
+# remainder it leaves ('t) is never an ending itself.
+WORD_STEM = r"(?i)^(\p{L}+)(?:n't|'s|'m|'d|'ll|'re|'ve)?'?[.]?'?$"
 
 
 def separated(text: Column) -> Column:
@@ -68,28 +73,32 @@ def word_tokens(text: Column) -> Column:
     return F.filter(stems, lambda t: t != F.lit(""))
 
 
+def word_stem(piece: Column) -> Column:
+    """The all-letter stem of a piece, or '' when the piece is no word."""
+    return F.regexp_extract(piece, WORD_STEM, 1)
+
+
 def report_words(text: Column, stop_words: Iterable[str]) -> Column:
     """All-letter tokens that are not stop words (compared case-sensitively)."""
     stops = sorted(set(stop_words))
-    stems = F.transform(pieces(text), stem)
+    stems = F.transform(pieces(text), word_stem)
     if stops:
-        return F.filter(stems, lambda t: is_word(t) & ~t.isin(stops))
-    return F.filter(stems, is_word)
+        return F.filter(stems, lambda t: (t != F.lit("")) & ~t.isin(stops))
+    return F.filter(stems, lambda t: t != F.lit(""))
 
 
 def explode_report_words(df: DataFrame, text_col: str, stop_words: Iterable[str],
                          word_col: str = "word") -> DataFrame:
     """One row per report word of ``text_col``; the text column is dropped.
 
-    Explodes the raw pieces and filters afterwards, so the per-token regular
-    expression and the stop-word hash lookup run as code-generated row
-    expressions rather than inside array lambdas.
+    Each piece is stemmed exactly once inside the generator; the word test and
+    the stop-word hash lookup then run as code-generated filters on the
+    generated column, which Catalyst cannot push back below the generator.
     """
     stops = sorted(set(stop_words))
     keep = [c for c in df.columns if c != text_col]
-    exploded = df.select(*keep, F.explode(pieces(F.col(text_col))).alias("_piece"))
-    words = exploded.select(*keep, stem(F.col("_piece")).alias(word_col))
-    cond = is_word(F.col(word_col))
+    words = df.select(*keep, F.explode(F.transform(pieces(F.col(text_col)), word_stem)).alias(word_col))
+    cond = F.col(word_col) != F.lit("")
     if stops:
         cond = cond & ~F.col(word_col).isin(stops)
     return words.where(cond)

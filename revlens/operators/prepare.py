@@ -59,11 +59,10 @@ def matched_cuisines(tokens: Column, cuisines: Sequence[Cuisine]) -> Column:
 
 def business_cuisine_weights(businesses: DataFrame, profile: Profile) -> DataFrame:
     """``(business_id, cuisine, weight)``: directory rows of each business carrying each cuisine."""
-    tokens = category_tokens(F.col("categories"), profile.stop_words)
-    tagged = (businesses.select("business_id", "categories")
-              .where(F.col("business_id").isNotNull())
-              .select("business_id",
-                      F.explode(matched_cuisines(tokens, profile.cuisines)).alias("cuisine")))
+    tokens = (businesses.where(F.col("business_id").isNotNull())
+              .select("business_id", category_tokens(F.col("categories"), profile.stop_words).alias("tokens")))
+    tagged = tokens.select("business_id",
+                           F.explode(matched_cuisines(F.col("tokens"), profile.cuisines)).alias("cuisine"))
     return tagged.groupBy("business_id", "cuisine").agg(F.count(F.lit(1)).alias("weight"))
 
 
@@ -104,8 +103,9 @@ def explode_tags(df: DataFrame) -> DataFrame:
 
 def tag_joined_rows(joined: DataFrame, profile: Profile) -> DataFrame:
     """Joined rows (with raw ``categories``) exploded to one row per matching cuisine."""
-    tokens = category_tokens(F.col("categories"), profile.stop_words)
-    return joined.withColumn("cuisine", F.explode(matched_cuisines(tokens, profile.cuisines)))
+    tokens = joined.withColumn("_tokens", category_tokens(F.col("categories"), profile.stop_words))
+    return tokens.withColumn("cuisine", F.explode(matched_cuisines(F.col("_tokens"), profile.cuisines))) \
+        .drop("_tokens")
 
 
 def prepared_rows(joined: DataFrame, stop_words) -> DataFrame:

@@ -68,17 +68,19 @@ def _bounded_rows(df: DataFrame, what: str) -> list:
 def profile_from_frames(name: str, keywords: DataFrame, stops: DataFrame) -> Profile:
     """Build a profile from the two parameter tables (repeated rows collapse)."""
     kw = (keywords.where(F.col("profile") == name)
-          .select("position", "cuisine", "keyword", "top_k", "label_id")
-          .dropDuplicates(["cuisine"]))
-    kw_rows = sorted(_bounded_rows(kw, "cuisine_keywords"),
-                     key=lambda r: (r["position"], r["cuisine"]))
-    cuisines = tuple(Cuisine(int(r["position"]), r["cuisine"], r["keyword"],
-                             None if r["top_k"] is None else int(r["top_k"]),
-                             None if r["label_id"] is None else int(r["label_id"]))
-                     for r in kw_rows)
-    sw = stops.where(F.col("profile").isin(BASE, name)).select("word").distinct()
-    words = frozenset(r["word"] for r in _bounded_rows(sw, "stop_words") if r["word"] is not None)
-    return Profile(name, cuisines, words)
+          .select("position", "cuisine", "keyword", "top_k", "label_id"))
+    seen: dict[str, Cuisine] = {}
+    for r in sorted(_bounded_rows(kw, "cuisine_keywords"), key=lambda r: (r["position"], r["cuisine"])):
+        if r["cuisine"] not in seen:
+            seen[r["cuisine"]] = Cuisine(int(r["position"]), r["cuisine"], r["keyword"],
+                                         None if r["top_k"] is None else int(r["top_k"]),
+                                         None if r["label_id"] is None else int(r["label_id"]))
+    return Profile(name, tuple(seen.values()), _words(stops, name))
+
+
+def _words(stops: DataFrame, name: str) -> frozenset[str]:
+    sw = stops.where(F.col("profile").isin(BASE, name)).select("word")
+    return frozenset(r["word"] for r in _bounded_rows(sw, "stop_words") if r["word"] is not None)
 
 
 def load_profile(spark: SparkSession, tables_dir: str, name: str) -> Profile:
@@ -88,6 +90,4 @@ def load_profile(spark: SparkSession, tables_dir: str, name: str) -> Profile:
 
 def load_stop_words(spark: SparkSession, tables_dir: str, name: str) -> frozenset[str]:
     """Base stop words plus the extras of one profile."""
-    sw = (tables.stop_words(spark, tables_dir)
-          .where(F.col("profile").isin(BASE, name)).select("word").distinct())
-    return frozenset(r["word"] for r in _bounded_rows(sw, "stop_words") if r["word"] is not None)
+    return _words(tables.stop_words(spark, tables_dir), name)

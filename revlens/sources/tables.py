@@ -28,9 +28,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    Parquet splits only at row-group boundaries, so a feed written as a few
+    large row groups would tokenize on a few cores. A real feed has far more
+    row groups than cores and is returned untouched, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The review feed as delivered: raw string ratings and dates, repeats included."""
-    return read_table(spark, tables_dir, "reviews")
+    return spread(read_table(spark, tables_dir, "reviews"))
 
 
 def businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
