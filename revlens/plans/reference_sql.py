@@ -139,6 +139,10 @@ CUISINE_WORD_COUNTS = f"SELECT * FROM {_cuisine_word_counts('full', _FULL_JOINED
 
 FULL_REPORT_LINES = _report_lines("full", _FULL_JOINED)
 
+WORD_COUNTS_TEXT_SINK = (
+    "SELECT '(''' || word || ''', ' || n || ')' AS line FROM "
+    + _cuisine_word_counts("full", _FULL_JOINED))
+
 REPORT_TABLE = f"SELECT * FROM {_report_sections('full', _FULL_JOINED)}"
 
 SAMPLE_TOP_WORDS = f"SELECT * FROM {_top_words('sample', _SAMPLE_JOINED)}"
@@ -293,7 +297,7 @@ bt AS (SELECT b.business_id, {_words('b.categories', 'sw.stops')} AS toks
        FROM businesses b, {_stops('full')} sw),
 bm AS (SELECT kw.cuisine, count(DISTINCT bt.business_id) AS businesses
        FROM bt JOIN kw ON len(list_filter(bt.toks, lambda t: contains(t, kw.keyword))) > 0 GROUP BY 1),
-jr AS (SELECT cuisine, count(*) AS reviews, count_if(s >= 4) AS positive, count_if(s <= 2) AS negative
+jr AS (SELECT cuisine, count(*) AS reviews, count(*) FILTER (WHERE s >= 4) AS positive, count(*) FILTER (WHERE s <= 2) AS negative
        FROM (SELECT cuisine, {_stars('stars')} AS s FROM {_tagged_rows('full', _FULL_JOINED_WIDE)})
        GROUP BY 1)
 SELECT kw.cuisine, coalesce(bm.businesses, 0) AS businesses, coalesce(jr.reviews, 0) AS reviews,
@@ -497,3 +501,94 @@ SELECT business_id, name, neighborhood, address, city, state, postal_code,
        list_filter(cl, lambda x, i: list_position(cl, x) = i) AS categories
 FROM parts
 """
+
+# --------------------------------------------------------------- classifier
+
+
+def _ml_tokens(x: str) -> str:
+    """``pyspark.ml.feature.Tokenizer`` tokens of ``x``: lower-cased, split at each white-space char."""
+    trimmed = f"regexp_replace(lower({x}), {_q(_JAVA_SPACE + '+$')}, '')"
+    return (f"CASE WHEN {trimmed} = '' AND lower({x}) <> '' THEN []::VARCHAR[] "
+            f"ELSE regexp_split_to_array({trimmed}, {_q(_JAVA_SPACE)}) END")
+
+
+_CLASSIFIER_SOURCE = ("(SELECT r.review_id, r.ingested_at, r.text, r.stars, b.categories FROM reviews r "
+                      "JOIN businesses b ON r.business_id = b.business_id)")
+
+_EXAMPLES = f"""(
+  SELECT review_id, ingested_at, lower(text) AS text, cuisine AS label_cat, CAST(label_id AS INTEGER) AS label
+  FROM {_tagged_rows('classifier', _CLASSIFIER_SOURCE)}
+)"""
+
+_TRAIN = "(CAST(('0x' || substr(md5('42:' || review_id), 1, 8)) AS UBIGINT) % 100 < 60)"
+
+CLASSIFIER_TRAINING_SET = f"SELECT * FROM {_EXAMPLES}"
+
+CUISINE_LABEL_COUNTS = f"SELECT label_cat, count(*) AS n FROM {_EXAMPLES} GROUP BY 1"
+
+CLASSIFIER_SPLIT = f"""
+SELECT review_id, ingested_at, label_cat, CASE WHEN {_TRAIN} THEN 'train' ELSE 'test' END AS split
+FROM {_EXAMPLES}
+"""
+
+SHUFFLE_EXAMPLES = f"""
+SELECT row_number() OVER (ORDER BY md5('42:' || review_id), review_id, ingested_at, label_cat) AS position,
+       review_id, ingested_at, label_cat
+FROM {_EXAMPLES}
+"""
+
+_TRAIN_TOKENS = f"""(
+  SELECT label_cat, {_ml_tokens('text')} AS tokens FROM {_EXAMPLES} WHERE text IS NOT NULL AND {_TRAIN}
+)"""
+
+_VOCABULARY = f"""(
+  SELECT term, count(*) AS df,
+         ln(((SELECT count(*) FROM {_TRAIN_TOKENS}) + 1) / (count(*) + 1)) AS idf
+  FROM (SELECT unnest(list_distinct(tokens)) AS term FROM {_TRAIN_TOKENS}) GROUP BY term
+)"""
+
+VOCABULARY_DOCUMENT_FREQUENCY = f"SELECT * FROM {_VOCABULARY}"
+
+TFIDF_TOP_TERMS_PER_CUISINE = f"""
+SELECT label_cat, rank, term, weight FROM (
+  SELECT *, row_number() OVER (PARTITION BY label_cat ORDER BY weight DESC, term) AS rank FROM (
+    SELECT t.label_cat, t.term, t.tf * v.idf AS weight
+    FROM (SELECT label_cat, term, count(*) AS tf
+          FROM (SELECT label_cat, unnest(tokens) AS term FROM {_TRAIN_TOKENS}) GROUP BY ALL) t
+    JOIN {_VOCABULARY} v ON t.term = v.term))
+WHERE rank <= 20
+"""
+
+REVIEW_TERM_COUNTS = f"""
+SELECT review_id, ingested_at, term, count(*) AS n FROM (
+  SELECT review_id, ingested_at, unnest({_ml_tokens('text')}) AS term
+  FROM (SELECT DISTINCT review_id, ingested_at, text FROM reviews WHERE text IS NOT NULL))
+GROUP BY ALL
+"""
+
+# ---------------------------------------------------------------- streaming
+
+_DISTINCT_JOINED = ("(SELECT r.review_id, r.ingested_at, r.business_id, r.stars, r.date, r.text, "
+                    "b.categories FROM (SELECT DISTINCT * FROM reviews) r JOIN businesses b "
+                    "ON r.business_id = b.business_id)")
+
+STREAMING_TOP_WORDS = f"SELECT * FROM {_top_words('full', _DISTINCT_JOINED)}"
+
+STREAMING_DAILY_POLARITY_COUNTS = f"""
+SELECT CAST(w AS DATE) AS day, cuisine, polarity, count(*) AS n
+FROM (SELECT cuisine, polarity, {_written('date')} AS w FROM {_polar_rows('full', _DISTINCT_JOINED)})
+WHERE w IS NOT NULL GROUP BY ALL
+"""
+
+STREAMING_BUSINESS_SENTIMENT = f"""
+SELECT business_id, count(*) AS reviews, count(*) FILTER (WHERE s >= 4) AS positive, count(*) FILTER (WHERE s <= 2) AS negative,
+       count(*) FILTER (WHERE s BETWEEN 1 AND 5) AS rated, avg(CASE WHEN s BETWEEN 1 AND 5 THEN s END) AS mean_rating
+FROM (SELECT business_id, {_stars('stars')} AS s FROM (SELECT DISTINCT * FROM reviews))
+WHERE business_id IS NOT NULL GROUP BY 1
+"""
+
+STREAMING_REVIEW_INGEST = INGEST_REVIEWS
+
+STREAMING_LATEST_REVIEWS = LATEST_REVIEW_VERSIONS
+
+MERGE_REVIEW_BATCHES = LATEST_REVIEW_VERSIONS

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import explore, prepare, report, words
+from revlens.session import new_work_dir
 from revlens.sources import profiles, sinks, tables
 
 SAMPLE_ROWS = 1500
@@ -95,3 +96,18 @@ def run_full_report(spark: SparkSession, tables_dir: str, out_dir: str) -> DataF
     sinks.write_table(explore.joined_null_counts(joined), f"{out_dir}/joined_null_counts")
     sinks.write_table(explore.parsed_stars_histogram(joined), f"{out_dir}/review_stars_histogram")
     return published
+
+
+def write_word_counts(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Save every cuisine and polarity word-count set as ``('word', n)`` text lines.
+
+    Each task writes its own part file; the folder must not exist yet.
+    """
+    sinks.write_text_lines(report.word_count_lines(full_word_counts(spark, tables_dir)), out_dir)
+
+
+def word_counts_text_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the word-count lines to a fresh folder and read them back."""
+    out_dir = new_work_dir(spark, "word-counts")
+    write_word_counts(spark, tables_dir, out_dir)
+    return spark.read.text(out_dir).withColumnRenamed("value", "line")

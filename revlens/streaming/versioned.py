@@ -1,0 +1,67 @@
+"""A keyed target table maintained by merging batches, copy-on-write over Parquet.
+
+Each merge writes a complete new version of the target into its own folder
+and then records a commit marker; readers use the newest committed version.
+A merge that dies before its marker leaves no trace a reader can see, and a
+replayed merge rewrites the same version from the same base, so merges are
+idempotent. Platforms with a transactional table format would use its MERGE
+instead; this keeps the same semantics on plain Parquet.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from revlens.streaming import storage
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def _data(self, version: int) -> str:
+        return f"{self.root}/data/v={version:012d}"
+
+    def _marker(self, version: int) -> str:
+        return f"{self.root}/commits/{version:012d}.json"
+
+    def commits(self) -> list[dict]:
+        names = [n for n in storage.list_names(self.spark, f"{self.root}/commits") if n.endswith(".json")]
+        return [json.loads(storage.read_text(self.spark, f"{self.root}/commits/{n}")) for n in names]
+
+    def last_commit(self, below: int | None = None) -> dict | None:
+        found = [c for c in self.commits() if below is None or c["version"] < below]
+        return max(found, key=lambda c: c["version"]) if found else None
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The newest committed version (or the given one); empty before the first commit."""
+        if version is None:
+            last = self.last_commit()
+            if last is None:
+                return self.spark.createDataFrame([], self.schema)
+            version = last["version"]
+        return self.spark.read.schema(self.schema).parquet(self._data(version))
+
+    def merge(self, batch: DataFrame, key: Sequence[str], order: str, version: int,
+              info: dict | None = None) -> None:
+        """Commit ``version``: for each key the row with the greatest ``order``
+        among the previous committed version and ``batch``.
+
+        Replaying a version recomputes it from the same base, so it changes nothing.
+        """
+        base_commit = self.last_commit(below=version)
+        base = self.read(base_commit["version"]) if base_commit else self.spark.createDataFrame([], self.schema)
+        cols = base.columns
+        union = base.unionByName(batch.select(*cols))
+        packed = F.struct(F.col(order).alias("_order"), *[F.col(c) for c in cols])
+        newest = union.groupBy(*key).agg(F.max(packed).alias("_v"))
+        merged = newest.select(*[F.col(f"_v.{c}").alias(c) for c in cols])
+        merged.write.mode("overwrite").parquet(self._data(version))
+        record = {"version": version, **(info or {})}
+        storage.write_text(self.spark, self._marker(version), json.dumps(record, sort_keys=True))
