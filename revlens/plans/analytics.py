@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.functions import dates, hashing, ratings, text
-from revlens.operators import prepare, words
+from revlens.operators import approx, prepare, words
 from revlens.sources import profiles, tables
 
 
@@ -295,3 +295,15 @@ def keyword_near_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
     flagged = rows.select("business_id", "categories",
                           F.filter(F.array(*misses), lambda x: x.isNotNull()).alias("m"))
     return flagged.select("business_id", "categories", F.explode("m").alias("cuisine"))
+
+
+def approx_top_words(spark: SparkSession, tables_dir: str, capacity: int = 2000) -> DataFrame:
+    """The flagship report from bounded per-task word summaries (see ``operators.approx``).
+
+    Estimates are within W/capacity of the true counts (W the group's word
+    total); the shuffle carries at most ``capacity`` words per group and task.
+    """
+    tagged, profile = _polar_words(spark, tables_dir)
+    exploded = text.explode_report_words(tagged.select("polarity", "tags", "text"), "text",
+                                         profile.stop_words)
+    return approx.approximate_top_words(prepare.explode_tags(exploded), profile, capacity)

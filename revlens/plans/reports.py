@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import explore, prepare, report, words
+from revlens.functions import ratings
+from revlens.operators import joined_profiles, prepare, report, words
 from revlens.session import new_work_dir
 from revlens.sources import profiles, sinks, tables
 
@@ -92,9 +93,12 @@ def run_full_report(spark: SparkSession, tables_dir: str, out_dir: str) -> DataF
     published = spark.read.parquet(top_path)
     sinks.write_text_lines(report.report_lines(spark, published, profile),
                            f"{out_dir}/report", order_by="line_no")
-    joined = prepare.review_business_join(reviews, businesses, ("stars", "text"), ("categories",))
-    sinks.write_table(explore.joined_null_counts(joined), f"{out_dir}/joined_null_counts")
-    sinks.write_table(explore.parsed_stars_histogram(joined), f"{out_dir}/review_stars_histogram")
+    sinks.write_table(joined_profiles.joined_null_counts(reviews, businesses),
+                      f"{out_dir}/joined_null_counts")
+    stars = joined_profiles.joined_counts_by_review_value(
+        reviews, businesses, ratings.parse_stars(F.col("stars")))
+    sinks.write_table(stars.select(F.col("value").alias("stars"), F.col("n").cast("bigint")),
+                      f"{out_dir}/review_stars_histogram")
     return published
 
 
