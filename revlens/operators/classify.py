@@ -74,7 +74,14 @@ def pipeline(num_features: int = NUM_FEATURES, max_iter: int = MAX_ITER,
 
 
 def fit(train: DataFrame, estimator: Pipeline):
-    """Fit on the training rows, kept cached across the optimiser's passes."""
+    """Fit on the training rows, kept cached across the optimiser's passes.
+
+    Each optimiser pass sums one dense gradient per partition, so the rows
+    are first narrowed (without a shuffle) to at most one partition per core.
+    """
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    if train.rdd.getNumPartitions() > cores:
+        train = train.coalesce(cores)
     cached = train.persist()
     try:
         return estimator.fit(cached)

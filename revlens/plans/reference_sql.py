@@ -502,6 +502,11 @@ SELECT business_id, name, neighborhood, address, city, state, postal_code,
 FROM parts
 """
 
+BUSINESS_QUARANTINE = """
+SELECT business_id, 'conflicting_rows' AS reason FROM (SELECT DISTINCT * FROM businesses)
+GROUP BY business_id HAVING count(*) > 1
+"""
+
 # --------------------------------------------------------------- classifier
 
 

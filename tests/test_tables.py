@@ -52,6 +52,7 @@ CASES = [
     (feed.ingest_reviews, ref.INGEST_REVIEWS),
     (feed.review_quarantine, ref.REVIEW_QUARANTINE),
     (feed.ingest_businesses, ref.INGEST_BUSINESSES),
+    (feed.business_quarantine, ref.BUSINESS_QUARANTINE),
 ]
 
 
