@@ -27,14 +27,37 @@ def parse_written_at(raw: Column) -> Column:
     return F.try_to_timestamp(F.concat(iso, F.lit("Z")), F.lit(_FORMAT))
 
 
+_MICROS_PER_DAY = 86_400 * 1_000_000
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp, computed from epoch microseconds.
+
+    Going through the epoch keeps the result independent of the session time
+    zone, including instants that fall in a local daylight-saving gap.
+    """
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
+
+
 def utc_month(ts: Column) -> Column:
     """``YYYY-MM`` of a timestamp in UTC."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM")
+    return F.date_format(utc_day(ts), "yyyy-MM")
 
 
 def utc_year(ts: Column) -> Column:
-    return F.year(F.to_utc_timestamp(ts, F.current_timezone()))
+    return F.year(utc_day(ts))
 
 
-def utc_day(ts: Column) -> Column:
-    return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
+def _two(c: Column) -> Column:
+    return F.lpad(c.cast("string"), 2, "0")
+
+
+def utc_text(ts: Column) -> Column:
+    """``YYYY-MM-DD HH:MM:SS.ffffff`` of a timestamp in UTC."""
+    of_day = F.pmod(F.unix_micros(ts), F.lit(_MICROS_PER_DAY))
+    return F.concat(
+        F.date_format(utc_day(ts), "yyyy-MM-dd"), F.lit(" "),
+        _two(F.floor(of_day / 3_600_000_000)), F.lit(":"),
+        _two(F.floor(of_day / 60_000_000) % 60), F.lit(":"),
+        _two(F.floor(of_day / 1_000_000) % 60), F.lit("."),
+        F.lpad((of_day % 1_000_000).cast("string"), 6, "0"))

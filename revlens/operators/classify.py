@@ -73,18 +73,25 @@ def pipeline(num_features: int = NUM_FEATURES, max_iter: int = MAX_ITER,
     return Pipeline(stages=[tokenizer, tf, idf, lr])
 
 
-def fit(train: DataFrame, estimator: Pipeline):
-    """Fit on the training rows, kept cached across the optimiser's passes.
+# Training rows per partition while fitting. Every optimiser pass builds one
+# dense gradient of classes x features doubles per partition, so small
+# training sets are fitted in few partitions and large ones on every core.
+ROWS_PER_FIT_PARTITION = 5_000
 
-    Each optimiser pass sums one dense gradient per partition, so the rows
-    are first narrowed (without a shuffle) to at most one partition per core.
-    """
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    if train.rdd.getNumPartitions() > cores:
-        train = train.coalesce(cores)
+
+def narrowed_for_fit(rows: DataFrame) -> DataFrame:
+    """``rows`` coalesced (no shuffle) to about ROWS_PER_FIT_PARTITION rows per partition."""
+    count = rows.count()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, min(cores, -(-count // ROWS_PER_FIT_PARTITION)))
+    return rows.coalesce(parts) if rows.rdd.getNumPartitions() > parts else rows
+
+
+def fit(train: DataFrame, estimator: Pipeline):
+    """Fit on the training rows, kept cached across the optimiser's passes."""
     cached = train.persist()
     try:
-        return estimator.fit(cached)
+        return estimator.fit(narrowed_for_fit(cached))
     finally:
         cached.unpersist()
 

@@ -232,11 +232,11 @@ def classifier_param_search(spark: SparkSession, tables_dir: str,
     cv = CrossValidator(estimator=inner, estimatorParamMaps=grid,
                         evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
                         foldCol="fold", parallelism=1)
-    cached = data.persist()
+    narrowed = classify.narrowed_for_fit(data).persist()
     try:
-        fitted = cv.fit(cached)
+        fitted = cv.fit(narrowed)
     finally:
-        cached.unpersist()
+        narrowed.unpersist()
     rows = [(float(pm[lr.regParam]), int(pm[lr.maxIter]), float(m))
             for pm, m in zip(grid, fitted.avgMetrics)]
     best = max(rows, key=lambda r: (r[2], -r[0], -r[1]))

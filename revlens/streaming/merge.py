@@ -14,12 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.functions import dates
 from revlens.sources import tables
 from revlens.streaming.versioned import VersionedTable
 
 
 def ingest_day(ts) -> F.Column:
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd")
+    return F.date_format(dates.utc_day(ts), "yyyy-MM-dd")
 
 
 def merge_daily_batches(spark: SparkSession, reviews: DataFrame, target_root: str,
