@@ -108,16 +108,21 @@ def tag_joined_rows(joined: DataFrame, profile: Profile) -> DataFrame:
         .drop("_tokens")
 
 
-def prepared_rows(joined: DataFrame, stop_words) -> DataFrame:
-    """The reports' prepared table from joined rows.
+def prepared_rows(reviews: DataFrame, businesses: DataFrame, stop_words) -> DataFrame:
+    """The reports' prepared table: one row per joined row.
 
     ``stars`` parsed to int, ``text`` lower-cased, ``categories`` as ``[tok, tok]``
-    from the category tokens, and the rating label.
+    from the category tokens, and the rating label. Categories are normalized
+    on the directory side, once per directory row, before the join.
     """
+    directory = businesses.select(
+        "business_id", text.bracketed(category_tokens(F.col("categories"), stop_words)).alias("categories"))
+    joined = review_business_join(reviews, directory, ("review_id", "stars", "text", "ingested_at"),
+                                  ("categories",))
     stars = ratings.parse_stars(F.col("stars"))
     return joined.select(
         "review_id", "ingested_at",
         stars.alias("stars"),
         F.lower(F.col("text")).alias("text"),
-        text.bracketed(category_tokens(F.col("categories"), stop_words)).alias("categories"),
+        "categories",
     ).withColumn("rating_label", ratings.rating_label(F.col("stars")))

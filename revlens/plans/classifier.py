@@ -186,12 +186,12 @@ def vector_to_array_at(vector, index: int):
 def untagged_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct review versions with text whose directory row matches no classifier cuisine."""
     profile = profiles.load_profile(spark, tables_dir, profiles.CLASSIFIER)
-    joined = prepare.review_business_join(tables.reviews(spark, tables_dir),
-                                          tables.businesses(spark, tables_dir),
-                                          ("review_id", "ingested_at", "text"), ("categories",))
     tokens = prepare.category_tokens(F.col("categories"), profile.stop_words)
-    untagged = joined.where(F.col("text").isNotNull()
-                            & (F.size(prepare.matched_cuisines(tokens, profile.cuisines)) == 0))
+    untagged_rows = (tables.businesses(spark, tables_dir)
+                     .select("business_id", prepare.matched_cuisines(tokens, profile.cuisines).alias("m"))
+                     .where(F.size("m") == 0).select("business_id").distinct())
+    reviews = tables.reviews(spark, tables_dir).where(F.col("text").isNotNull())
+    untagged = reviews.join(untagged_rows, "business_id", "left_semi")
     return untagged.dropDuplicates(["review_id", "ingested_at"]).select("review_id", "ingested_at", "text")
 
 

@@ -27,9 +27,7 @@ def review_business_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rated_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The reports' prepared table: parsed rating, lower-cased text, normalized categories, label."""
     stops = profiles.load_stop_words(spark, tables_dir, profiles.FULL)
-    joined = prepare.review_business_join(_reviews(spark, tables_dir), _businesses(spark, tables_dir),
-                                          ("review_id", "stars", "text", "ingested_at"), ("categories",))
-    return prepare.prepared_rows(joined, stops)
+    return prepare.prepared_rows(_reviews(spark, tables_dir), _businesses(spark, tables_dir), stops)
 
 
 def parse_star_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
