@@ -10,7 +10,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.functions import hashing, murmur, ratings
+from revlens.functions import hashing, ratings
 from revlens.operators import classify, explore, joined_profiles, ordering, prepare, quality, words
 from revlens.plans import prepared
 from revlens.session import new_work_dir
@@ -151,11 +151,22 @@ def review_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hashed_term_features(spark: SparkSession, tables_dir: str,
                          num_features: int = classify.NUM_FEATURES) -> DataFrame:
-    """Term counts folded into the classifier's hashed feature slots."""
-    counts = review_term_counts(spark, tables_dir)
-    slotted = counts.withColumn("slot", murmur.feature_slot(F.col("term"), num_features))
-    return slotted.groupBy("review_id", "ingested_at", "slot") \
-        .agg(F.sum("n").cast("double").alias("value"))
+    """Term counts folded into the classifier's hashed feature slots.
+
+    The slots come from ``HashingTF`` itself, so they are the model's
+    features by construction; the sparse vector is read back as its
+    ``(indices, values)`` struct through JSON, entirely inside the JVM.
+    """
+    versions = quality.distinct_versions(prepared.ml_review_tokens(spark, tables_dir))
+    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features).transform(versions)
+    sparse = F.from_json(F.to_json(F.struct("tf")), SPARSE_VECTOR_JSON)["tf"]
+    pairs = F.arrays_zip(sparse["indices"].alias("slot"), sparse["values"].alias("value"))
+    return tf.select("review_id", "ingested_at", F.inline(pairs)).select(
+        "review_id", "ingested_at", F.col("slot").cast("int"), F.col("value").cast("double"))
+
+
+# The JSON form of an ML vector: its UDT storage struct.
+SPARSE_VECTOR_JSON = "tf struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
 
 
 def polarity_examples(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
-from revlens.functions import murmur
 from revlens.plans import classifier
 from tests.conftest import tables_dir
 
@@ -68,10 +69,17 @@ def test_polarity_classifier_laws(spark):
     assert acc > share
 
 
-def test_feature_slots_match_hashing_tf():
+def test_feature_slots_match_hashing_tf(spark, scratch):
+    # A made-up one-review feed whose terms cover short, long, accented and non-Latin forms.
+    terms = ["", "a", "ab", "abc", "abcd", "food,", "great!", "jalapeño", "crème", "日本語", "🙂"]
+    rows = [("r1", "u1", "b1", "5", "2020-01-01", " ".join(terms[1:]), 0, 0, 0,
+             dt.datetime(2020, 1, 1))]
+    spark.createDataFrame(rows, "review_id string, user_id string, business_id string, stars string, "
+                                "date string, text string, useful bigint, funny bigint, cool bigint, "
+                                "ingested_at timestamp").write.parquet(f"{scratch}/reviews.parquet")
+    slots = {r["slot"] for r in classifier.hashed_term_features(spark, scratch).collect()}
     tf = HashingTF(numFeatures=262_144)
-    for term in ["", "a", "ab", "abc", "abcd", "food,", "great!", "jalapeño", "crème", "日本語", "🙂"]:
-        assert murmur.slot(term, 262_144) == tf.indexOf(term), term
+    assert slots == {tf.indexOf(t.lower()) for t in terms[1:]}
 
 
 def test_hashed_features_sum_to_token_counts(spark):
