@@ -32,11 +32,10 @@ def labelled_examples(reviews: DataFrame, businesses: DataFrame, profile: Profil
     Repeated directory rows multiply examples exactly as an inner join would;
     the rating plays no part and NULL text is kept.
     """
-    tags = prepare.business_tags(businesses, profile)
-    rows = (reviews.where(F.col("business_id").isNotNull())
-            .select("business_id", "review_id", "ingested_at", F.lower(F.col("text")).alias("text"))
-            .join(tags, "business_id"))
-    per_cuisine = prepare.explode_tags(rows.drop("business_id"))
+    weights = prepare.business_cuisine_weights(businesses, profile)
+    per_cuisine = (reviews.where(F.col("business_id").isNotNull())
+                   .select("business_id", "review_id", "ingested_at", F.lower(F.col("text")).alias("text"))
+                   .join(weights, "business_id"))
     repeated = per_cuisine.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("weight"))))
     return repeated.select("review_id", "ingested_at", "text", F.col("cuisine").alias("label_cat"),
                            label_of(F.col("cuisine"), profile).alias("label"))

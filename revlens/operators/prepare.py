@@ -88,11 +88,19 @@ def polar_reviews(reviews: DataFrame, *extra: str) -> DataFrame:
 
 def tagged_polar_reviews(reviews: DataFrame, businesses: DataFrame, profile: Profile,
                          *extra: str) -> DataFrame:
-    """Polar reviews joined to their business's cuisine tags: one row per review row.
+    """Polar reviews joined to their business's cuisine weights: one row per review and cuisine.
 
-    Columns: ``business_id``, extras, ``polarity``, ``text`` (lower-cased) and ``tags``.
+    Columns: ``business_id``, extras, ``polarity``, ``text`` (lower-cased) and ``tags``
+    (a one-entry array of ``struct(cuisine, weight)``).
+
+    The weight table is aggregated by (business, cuisine), so the join gets
+    its own shuffle on ``business_id`` on both sides, which is the shape
+    adaptive execution needs to split the partition of a very busy business
+    across several tasks.
     """
-    return polar_reviews(reviews, *extra).join(business_tags(businesses, profile), "business_id")
+    weights = business_cuisine_weights(businesses, profile)
+    joined = polar_reviews(reviews, *extra).join(weights, "business_id")
+    return joined.withColumn("tags", F.array(F.struct("cuisine", "weight"))).drop("cuisine", "weight")
 
 
 def explode_tags(df: DataFrame) -> DataFrame:

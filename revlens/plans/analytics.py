@@ -228,10 +228,9 @@ def city_cuisine_top_words(spark: SparkSession, tables_dir: str, k: int = 10) ->
     located = (businesses.where(F.col("business_id").isNotNull())
                .select("business_id", "city", "state",
                        F.explode(prepare.matched_cuisines(tokens, profile.cuisines)).alias("cuisine"))
-               .groupBy("business_id", "city", "state", "cuisine").agg(F.count(F.lit(1)).alias("weight"))
-               .groupBy("business_id")
-               .agg(F.collect_list(F.struct("city", "state", "cuisine", "weight")).alias("tags")))
-    tagged = prepare.polar_reviews(reviews).join(located, "business_id").select("polarity", "tags", "text")
+               .groupBy("business_id", "city", "state", "cuisine").agg(F.count(F.lit(1)).alias("weight")))
+    tagged = (prepare.polar_reviews(reviews).join(located, "business_id")
+              .select("polarity", F.array(F.struct("city", "state", "cuisine", "weight")).alias("tags"), "text"))
     exploded = text.explode_report_words(tagged, "text", profile.stop_words)
     counts = (prepare.explode_tags(exploded)
               .groupBy("city", "state", "cuisine", "polarity", "word").agg(F.sum("weight").alias("n")))
@@ -271,11 +270,11 @@ def per_cuisine_review_sample(spark: SparkSession, tables_dir: str, size: int =
     (a partial window group limit); no full de-duplication of the join is needed.
     """
     reviews, businesses, profile = _load(spark, tables_dir)
-    tags = prepare.business_tags(businesses, profile)
+    weights = prepare.business_cuisine_weights(businesses, profile)
     rows = (reviews.where(F.col("business_id").isNotNull())
             .select("business_id", "review_id", "ingested_at")
-            .join(tags, "business_id")
-            .select("review_id", "ingested_at", F.explode("tags.cuisine").alias("cuisine"))
+            .join(weights, "business_id")
+            .select("review_id", "ingested_at", "cuisine")
             .withColumn("key", hashing.review_digest(F.col("review_id"))))
     w = Window.partitionBy("cuisine").orderBy("key", "review_id", "ingested_at")
     ranked = rows.withColumn("r", F.dense_rank().over(w)).where(F.col("r") <= size)
