@@ -242,7 +242,7 @@ def classifier_param_search(spark: SparkSession, tables_dir: str,
     grid = ParamGridBuilder().addGrid(lr.regParam, list(reg_params)).addGrid(lr.maxIter, list(max_iters)).build()
     cv = CrossValidator(estimator=inner, estimatorParamMaps=grid,
                         evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
-                        foldCol="fold", parallelism=1)
+                        foldCol="fold", numFolds=folds, parallelism=1)
     narrowed = classify.narrowed_for_fit(data).persist()
     try:
         fitted = cv.fit(narrowed)
