@@ -215,11 +215,18 @@ def score_untagged_reviews_with(spark: SparkSession, tables_dir: str, model_path
                          classify.cuisine_of(F.col("prediction"), profile).alias("predicted_cat"))
 
 
+def run_score_untagged_reviews(spark: SparkSession, tables_dir: str, model_path: str,
+                               out_dir: str) -> DataFrame:
+    """Score the untagged reviews with the saved model and write the scores as a table."""
+    score_untagged_reviews_with(spark, tables_dir, model_path).write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def score_untagged_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and save the cuisine model, load it back, and score the untagged reviews."""
     out_dir = new_work_dir(spark, "cuisine-classifier")
     run_cuisine_classifier(spark, tables_dir, out_dir)
-    return score_untagged_reviews_with(spark, tables_dir, f"{out_dir}/model")
+    return run_score_untagged_reviews(spark, tables_dir, f"{out_dir}/model", f"{out_dir}/scores")
 
 
 def classifier_param_search(spark: SparkSession, tables_dir: str,

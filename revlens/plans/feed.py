@@ -61,6 +61,16 @@ def _directory(spark: SparkSession, tables_dir: str):
     return clean, conflicts
 
 
+def run_business_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write the clean directory to ``out_dir/businesses`` and conflicting ids to ``out_dir/business_quarantine``.
+
+    Both are written with ``overwrite``, so a rerun on the same input leaves the same rows.
+    """
+    clean, conflicts = _directory(spark, tables_dir)
+    clean.write.mode("overwrite").parquet(f"{out_dir}/businesses")
+    conflicts.write.mode("overwrite").parquet(f"{out_dir}/business_quarantine")
+
+
 def latest_review_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest delivered version of every review_id, as an upsert would leave it."""
     return quality.latest_versions(tables.reviews(spark, tables_dir))

@@ -30,6 +30,12 @@ def rated_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare.prepared_rows(_reviews(spark, tables_dir), _businesses(spark, tables_dir), stops)
 
 
+def run_rated_reviews(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Write the prepared table to ``out_dir`` (which must not exist) and return it read back."""
+    rated_reviews(spark, tables_dir).write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def parse_star_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every review row's raw rating and its lenient integer parse."""
     return _reviews(spark, tables_dir).select(

@@ -72,6 +72,34 @@ def sample_top_words(spark: SparkSession, tables_dir: str, rows: int = SAMPLE_RO
     return words.top_words(counts, profile)
 
 
+def run_sample_report(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Run the sample report and publish it with its side outputs under ``out_dir``.
+
+    Writes ``top_words``, the 24 ``report`` lines (one text folder), and the
+    data profiles ``joined_null_counts`` and ``raw_categories_histogram`` of
+    the same first joined rows the report reads.
+    """
+    profile = profiles.load_profile(spark, tables_dir, profiles.SAMPLE)
+    reviews, businesses = _inputs(spark, tables_dir)
+    first = prepare.review_business_join(reviews, businesses,
+                                         ("review_id", "stars", "text", "ingested_at"), ("categories",))
+    order = [F.col("review_id").asc(), F.col("ingested_at").asc(), F.col("categories").asc_nulls_first()]
+    rows_path = f"{out_dir}/_rows"
+    first.orderBy(*order).limit(SAMPLE_ROWS).write.mode("errorifexists").parquet(rows_path)
+    rows = spark.read.parquet(rows_path)
+    top = words.top_words(words.joined_word_counts(rows, profile), profile)
+    sinks.write_table(top, f"{out_dir}/top_words")
+    published = spark.read.parquet(f"{out_dir}/top_words")
+    sinks.write_text_lines(report.report_lines(spark, published, profile), f"{out_dir}/report", order_by="line_no")
+    stars = ratings.parse_stars(F.col("stars"))
+    nulls = rows.agg(F.count_if(stars.isNull()).alias("stars"), F.count_if(F.col("text").isNull()).alias("text"),
+                     F.count_if(F.col("categories").isNull()).alias("categories"))
+    sinks.write_table(nulls, f"{out_dir}/joined_null_counts")
+    sinks.write_table(rows.groupBy("categories").agg(F.count(F.lit(1)).alias("n")),
+                      f"{out_dir}/raw_categories_histogram")
+    return published
+
+
 def sample_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     profile = profiles.load_profile(spark, tables_dir, profiles.SAMPLE)
     return report.report_lines(spark, sample_top_words(spark, tables_dir), profile)
