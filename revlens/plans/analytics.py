@@ -306,3 +306,62 @@ def approx_top_words(spark: SparkSession, tables_dir: str, capacity: int = 2000)
     exploded = text.explode_report_words(tagged.select("polarity", "tags", "text"), "text",
                                          profile.stop_words)
     return approx.approximate_top_words(prepare.explode_tags(exploded), profile, capacity)
+
+
+def reviewer_rating_bias(spark: SparkSession, tables_dir: str, min_reviews: int = 20) -> DataFrame:
+    """How much each prolific author rates above or below the businesses' listed ratings.
+
+    Over distinct review versions with a 1..5 rating whose business is listed:
+    ``reviews`` (such rows), ``mean_rating`` (their mean), ``mean_listed`` (mean
+    of the reviewed businesses' largest listed rating, one term per review),
+    ``bias`` = mean_rating - mean_listed. Authors with fewer than
+    ``min_reviews`` such reviews, or a NULL author, are left out. The directory
+    is reduced to one rating per business before the join, and authors are
+    aggregated with partial sums, so a prolific author costs one row per task.
+    """
+    stars = ratings.parse_stars(F.col("stars"))
+    rows = (tables.reviews(spark, tables_dir).dropDuplicates(["review_id", "ingested_at"])
+            .select("user_id", "business_id", stars.alias("stars"))
+            .where(F.col("user_id").isNotNull() & ratings.in_scale(F.col("stars"))))
+    listed = (tables.businesses(spark, tables_dir).groupBy("business_id")
+              .agg(F.max("stars").alias("listed")).where(F.col("listed").isNotNull()))
+    per_user = rows.join(listed, "business_id").groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("mean_rating"),
+        F.avg("listed").alias("mean_listed"))
+    return per_user.where(F.col("reviews") >= min_reviews).select(
+        "user_id", "reviews", F.col("mean_rating").cast("double"), F.col("mean_listed").cast("double"),
+        (F.col("mean_rating") - F.col("mean_listed")).cast("double").alias("bias"))
+
+
+def cuisine_keyword_suggestions(spark: SparkSession, tables_dir: str, k: int = 10,
+                                min_support: int = 3) -> DataFrame:
+    """Category tokens over-represented on each cuisine's businesses, to find missed keywords.
+
+    Over distinct (business_id, categories) rows: for each full-profile cuisine
+    and category token, ``support`` = rows carrying both, and
+    ``lift`` = P(token | cuisine) / P(token). Tokens equal to the keyword are
+    skipped; only ``support >= min_support`` counts. Ranks 1..k per cuisine by
+    lift descending, then token ascending.
+    """
+    profile = profiles.load_profile(spark, tables_dir, profiles.FULL)
+    rows = (tables.businesses(spark, tables_dir).select("business_id", "categories").distinct()
+            .select(F.array_distinct(prepare.category_tokens(F.col("categories"), profile.stop_words))
+                    .alias("tokens"))
+            .where(F.col("tokens").isNotNull()))
+    rows = rows.select("tokens", prepare.matched_cuisines(F.col("tokens"), profile.cuisines).alias("cuisines"))
+    total = rows.select(F.count(F.lit(1))).scalar()
+    token_rows = rows.select(F.explode("tokens").alias("token")).groupBy("token") \
+        .agg(F.count(F.lit(1)).alias("token_rows"))
+    cuisine_rows = rows.select(F.explode("cuisines").alias("cuisine")).groupBy("cuisine") \
+        .agg(F.count(F.lit(1)).alias("cuisine_rows"))
+    both = (rows.select(F.explode("cuisines").alias("cuisine"), "tokens")
+            .select("cuisine", F.explode("tokens").alias("token"))
+            .groupBy("cuisine", "token").agg(F.count(F.lit(1)).alias("support")))
+    keywords = F.create_map(*[F.lit(x) for c in profile.cuisines for x in (c.name, c.keyword)])
+    scored = (both.where((F.col("support") >= min_support) & (F.col("token") != F.element_at(keywords, F.col("cuisine"))))
+              .join(F.broadcast(cuisine_rows), "cuisine").join(token_rows, "token")
+              .select("cuisine", "token", "support",
+                      ((F.col("support") / F.col("cuisine_rows")) / (F.col("token_rows") / total))
+                      .cast("double").alias("lift")))
+    ranked = words.top_k(scored, ["cuisine"], "token", k, value="lift")
+    return ranked.select("cuisine", "rank", "token", F.col("support").cast("bigint"), "lift")

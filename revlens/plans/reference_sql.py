@@ -597,3 +597,36 @@ STREAMING_REVIEW_INGEST = INGEST_REVIEWS
 STREAMING_LATEST_REVIEWS = LATEST_REVIEW_VERSIONS
 
 MERGE_REVIEW_BATCHES = LATEST_REVIEW_VERSIONS
+
+# ------------------------------------------------------------ added queries
+
+REVIEWER_RATING_BIAS = f"""
+WITH r AS (SELECT user_id, business_id, {_stars('stars')} AS s FROM (SELECT DISTINCT * FROM reviews)),
+     b AS (SELECT business_id, max(stars) AS listed FROM businesses GROUP BY 1)
+SELECT user_id, count(*) AS reviews, avg(s) AS mean_rating, avg(listed) AS mean_listed,
+       avg(s) - avg(listed) AS bias
+FROM r JOIN b ON r.business_id = b.business_id
+WHERE user_id IS NOT NULL AND s BETWEEN 1 AND 5 AND listed IS NOT NULL
+GROUP BY user_id HAVING count(*) >= 20
+"""
+
+CUISINE_KEYWORD_SUGGESTIONS = f"""
+WITH rows AS (
+  SELECT list_distinct({_words('categories', 'sw.stops')}) AS tokens
+  FROM (SELECT DISTINCT business_id, categories FROM businesses), {_stops('full')} sw
+  WHERE categories IS NOT NULL),
+kw AS {_keywords('full')},
+tagged AS (SELECT r.tokens, k.cuisine, k.keyword FROM rows r JOIN kw k
+           ON len(list_filter(r.tokens, lambda t: contains(t, k.keyword))) > 0),
+tok AS (SELECT token, count(*) AS token_rows FROM (SELECT unnest(tokens) AS token FROM rows) GROUP BY 1),
+cui AS (SELECT cuisine, count(*) AS cuisine_rows FROM tagged GROUP BY 1),
+both_ AS (SELECT cuisine, keyword, token, count(*) AS support
+          FROM (SELECT cuisine, keyword, unnest(tokens) AS token FROM tagged) GROUP BY ALL),
+scored AS (SELECT b.cuisine, b.token, b.support,
+                  (b.support / c.cuisine_rows) / (t.token_rows / (SELECT count(*) FROM rows)) AS lift
+           FROM both_ b JOIN cui c ON b.cuisine = c.cuisine JOIN tok t ON b.token = t.token
+           WHERE b.support >= 3 AND b.token <> b.keyword)
+SELECT cuisine, rank, token, support, lift FROM (
+  SELECT *, row_number() OVER (PARTITION BY cuisine ORDER BY lift DESC, token) AS rank FROM scored)
+WHERE rank <= 10
+"""

@@ -53,6 +53,8 @@ CASES = [
     (feed.review_quarantine, ref.REVIEW_QUARANTINE),
     (feed.ingest_businesses, ref.INGEST_BUSINESSES),
     (feed.business_quarantine, ref.BUSINESS_QUARANTINE),
+    (analytics.reviewer_rating_bias, ref.REVIEWER_RATING_BIAS),
+    (analytics.cuisine_keyword_suggestions, ref.CUISINE_KEYWORD_SUGGESTIONS),
 ]
 
 
