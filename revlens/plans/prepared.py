@@ -90,6 +90,7 @@ def category_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ data profiles
 
 def joined_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: joined rows whose parsed rating, text or categories is NULL (aggregated before the join)."""
     return joined_profiles.joined_null_counts(_reviews(spark, tables_dir), _businesses(spark, tables_dir))
 
 
@@ -108,10 +109,12 @@ def raw_categories_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def review_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: NULLs per column of the raw review feed (empty strings are not NULL)."""
     return explore.null_counts(_reviews(spark, tables_dir), tables.REVIEW_COLUMNS)
 
 
 def business_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: NULLs per column of the raw business directory (NaN and '' are not NULL)."""
     return explore.null_counts(_businesses(spark, tables_dir), tables.BUSINESS_COLUMNS)
 
 
@@ -129,12 +132,15 @@ def cast_all_float(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_null_any(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prepared rows with no NULL among rating, text and categories."""
     return rated_reviews(spark, tables_dir).na.drop("any", subset=["stars", "text", "categories"])
 
 
 def drop_null_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prepared rows where at least one of rating, text and categories is present."""
     return rated_reviews(spark, tables_dir).na.drop("all", subset=["stars", "text", "categories"])
 
 
 def distinct_text_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (lower-cased text, normalized categories) pairs of the prepared table; NULL equals NULL."""
     return rated_reviews(spark, tables_dir).select("text", "categories").distinct()

@@ -101,6 +101,7 @@ def run_sample_report(spark: SparkSession, tables_dir: str, out_dir: str) -> Dat
 
 
 def sample_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sample report as its 24 numbered text lines, in the sample profile's cuisine order."""
     profile = profiles.load_profile(spark, tables_dir, profiles.SAMPLE)
     return report.report_lines(spark, sample_top_words(spark, tables_dir), profile)
 
