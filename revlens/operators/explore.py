@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.functions import ratings
 
 
 def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -25,18 +24,6 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
     return df.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
 
 
-def joined_null_counts(joined: DataFrame) -> DataFrame:
-    """NULL parsed ratings, texts and categories among joined rows."""
-    parsed = joined.select(ratings.parse_stars(F.col("stars")).alias("stars"), "text", "categories")
-    return null_counts(parsed)
-
-
-def parsed_stars_histogram(joined: DataFrame) -> DataFrame:
-    """``(stars, n)`` of the parsed rating; NULL and out-of-scale values are their own groups."""
-    parsed = joined.select(ratings.parse_stars(F.col("stars")).alias("stars"))
-    return value_counts(parsed, "stars")
-
-
 def describe_columns(df: DataFrame, numeric: Sequence[str], textual: Sequence[str]) -> DataFrame:
     """``(column, count, mean, stddev, min, max)``, typed, in one aggregate.
 

@@ -99,3 +99,9 @@ def test_report_write_refuses_existing_folder(spark, hand_dir, scratch):
     assert len(lines) == 24 and lines[0] == "Thai Positive:"
     with pytest.raises(Exception):
         reports.run_full_report(spark, hand_dir, out)
+
+
+def test_split_keeps_non_words(spark):
+    df = spark.createDataFrame([("$12.50 for 2nd taco,salsa 1,000",), ("  ",), (None,)], "t string")
+    got = [r["w"] for r in df.select(text.word_tokens(F.col("t")).alias("w")).collect()]
+    assert got == [["12.50", "for", "2nd", "taco", "salsa", "1,000"], [], None]
