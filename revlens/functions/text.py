@@ -60,10 +60,6 @@ def stem(piece: Column) -> Column:
     return F.regexp_extract(piece, STEM, 1)
 
 
-def is_word(token: Column) -> Column:
-    return token.rlike(ALPHA)
-
-
 def word_tokens(text: Column) -> Column:
     """Treebank-style tokens: order, case and repeats kept, empties dropped.
 
