@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from revlens.functions import dates
 from revlens.operators import quality
 from revlens.sources import tables
+from revlens.streaming import storage
 
 # Delay beyond which a review counts as late.
 LATE_AFTER_SECONDS = 30 * 86_400
@@ -26,13 +27,18 @@ def review_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_review_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Write the typed table and the quarantine; a rerun on the same input adds nothing.
 
-    Both outputs are derived from one checked set and written with
-    ``overwrite`` semantics per output folder, so running twice leaves the
-    same rows.
+    An output that was completed before (its ``_SUCCESS`` marker exists) is
+    left as it is, so running twice leaves the same rows and nothing is
+    overwritten.
     """
     checked = quality.checked_reviews(tables.reviews(spark, tables_dir))
-    quality.valid_reviews(checked).write.mode("overwrite").parquet(f"{out_dir}/reviews")
-    quality.rejected_reviews(checked).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    _write_once(spark, quality.valid_reviews(checked), f"{out_dir}/reviews")
+    _write_once(spark, quality.rejected_reviews(checked), f"{out_dir}/quarantine")
+
+
+def _write_once(spark: SparkSession, df: DataFrame, path: str) -> None:
+    if not storage.exists(spark, f"{path}/_SUCCESS"):
+        df.write.mode("errorifexists").parquet(path)
 
 
 def ingest_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,11 +70,11 @@ def _directory(spark: SparkSession, tables_dir: str):
 def run_business_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Write the clean directory to ``out_dir/businesses`` and conflicting ids to ``out_dir/business_quarantine``.
 
-    Both are written with ``overwrite``, so a rerun on the same input leaves the same rows.
+    A completed output is left as it is, so a rerun on the same input adds nothing.
     """
     clean, conflicts = _directory(spark, tables_dir)
-    clean.write.mode("overwrite").parquet(f"{out_dir}/businesses")
-    conflicts.write.mode("overwrite").parquet(f"{out_dir}/business_quarantine")
+    _write_once(spark, clean, f"{out_dir}/businesses")
+    _write_once(spark, conflicts, f"{out_dir}/business_quarantine")
 
 
 def latest_review_versions(spark: SparkSession, tables_dir: str) -> DataFrame:

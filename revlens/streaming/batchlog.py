@@ -1,0 +1,52 @@
+"""Per-batch outputs of a streaming job, made visible by commit markers.
+
+Each micro-batch writes its rows into a fresh attempt folder and then records
+a marker naming it. A batch whose marker exists is skipped when replayed, and
+readers only see folders named by markers, so a restart neither repeats nor
+loses a batch, and nothing is overwritten or deleted.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from revlens.streaming import storage
+
+
+class BatchLog:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _marker(self, batch_id: int) -> str:
+        return f"{self.root}/_batches/{batch_id:012d}.json"
+
+    def write(self, batch_id: int, df: DataFrame) -> None:
+        """Write one batch's rows once; a replay of a committed batch does nothing."""
+        if storage.exists(self.spark, self._marker(batch_id)):
+            return
+        path = f"{self.root}/batch={batch_id:012d}-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+        storage.write_text(self.spark, self._marker(batch_id),
+                           json.dumps({"batch_id": batch_id, "path": path}, sort_keys=True))
+
+    def commits(self) -> list[dict]:
+        names = [n for n in storage.list_names(self.spark, f"{self.root}/_batches") if n.endswith(".json")]
+        return [json.loads(storage.read_text(self.spark, f"{self.root}/_batches/{n}")) for n in names]
+
+    def read_all(self, schema: str) -> DataFrame:
+        """The rows of every committed batch."""
+        paths = [c["path"] for c in self.commits()]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def read_last(self, schema: str) -> DataFrame:
+        """The rows of the newest committed batch."""
+        commits = self.commits()
+        if not commits:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(max(commits, key=lambda c: c["batch_id"])["path"])

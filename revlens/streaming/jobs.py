@@ -4,8 +4,9 @@ Every job reads the feed as a file stream, drops exact re-deliveries with
 event-time de-duplication on ``(review_id, ingested_at)`` (state bounded by a
 watermark on ``ingested_at``, since the feed arrives in that order), and keeps
 its progress and state in a checkpoint folder, so a stopped job restarts
-where it left off. Outputs are written per micro-batch into folders named by
-batch id, so a replayed batch overwrites its own output instead of adding to it.
+where it left off. Outputs go through a ``BatchLog``: each micro-batch writes
+a fresh folder and commits it with a marker, and a replayed batch whose
+marker exists is skipped, so nothing is repeated, lost or overwritten.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from revlens.functions import dates, ratings, text
 from revlens.operators import prepare, quality, words
 from revlens.sources import tables
-from revlens.streaming import storage
+from revlens.streaming.batchlog import BatchLog
 from revlens.streaming.versioned import VersionedTable
 
 # How far behind the newest ingestion time a re-delivery may still arrive.
@@ -53,10 +54,6 @@ def _run(query_builder, checkpoint: str, once: bool = True):
     return query
 
 
-def _batch_folder(root: str, batch_id: int) -> str:
-    return f"{root}/batch={batch_id:012d}"
-
-
 # ------------------------------------------------------------ validation
 
 
@@ -71,10 +68,8 @@ def run_review_ingest(spark: SparkSession, stream: DataFrame, out_dir: str, chec
             ratings.parse_stars(F.col("stars")).alias("stars_int"),
             dates.parse_written_at(F.col("date")).alias("written_at")).persist()
         try:
-            quality.valid_reviews(checked).write.mode("overwrite").parquet(
-                _batch_folder(f"{out_dir}/reviews", batch_id))
-            quality.rejected_reviews(checked).write.mode("overwrite").parquet(
-                _batch_folder(f"{out_dir}/quarantine", batch_id))
+            BatchLog(spark, f"{out_dir}/reviews").write(batch_id, quality.valid_reviews(checked))
+            BatchLog(spark, f"{out_dir}/quarantine").write(batch_id, quality.rejected_reviews(checked))
         finally:
             checked.unpersist()
 
@@ -82,7 +77,8 @@ def run_review_ingest(spark: SparkSession, stream: DataFrame, out_dir: str, chec
 
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(root)
+    """Every committed batch of a stream output."""
+    return BatchLog(spark, root).read_all(schema)
 
 
 VALID_SCHEMA = ("review_id string, user_id string, business_id string, stars int, "
@@ -118,18 +114,14 @@ def run_top_words(spark: SparkSession, stream: DataFrame, businesses: DataFrame,
     counts = exploded.groupBy("cuisine", "polarity", "word").agg(F.sum("weight").alias("n"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        words.top_words(batch, profile).write.mode("overwrite").parquet(
-            _batch_folder(f"{out_dir}/reports", batch_id))
+        BatchLog(spark, f"{out_dir}/reports").write(batch_id, words.top_words(batch, profile))
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 
 
 def latest_report(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     """The report published by the newest batch."""
-    names = [n for n in storage.list_names(spark, f"{out_dir}/reports") if n.startswith("batch=")]
-    if not names:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{out_dir}/reports/{names[-1]}")
+    return BatchLog(spark, f"{out_dir}/reports").read_last(schema)
 
 
 def run_daily_polarity_counts(spark: SparkSession, stream: DataFrame, businesses: DataFrame, profile,
@@ -145,7 +137,7 @@ def run_daily_polarity_counts(spark: SparkSession, stream: DataFrame, businesses
               .groupBy("day", "cuisine", "polarity").agg(F.sum("weight").alias("n")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(f"{out_dir}/reports", batch_id))
+        BatchLog(spark, f"{out_dir}/reports").write(batch_id, batch)
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 
@@ -188,8 +180,8 @@ def run_business_sentiment(spark: SparkSession, stream: DataFrame, out_dir: str,
         F.sum(F.when(rated, F.col("stars"))).alias("stars_total"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite") \
-            .parquet(_batch_folder(f"{out_dir}/updates", batch_id))
+        BatchLog(spark, f"{out_dir}/updates").write(
+            batch_id, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
     _run(totals.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
@@ -200,7 +192,7 @@ SENTIMENT_UPDATES_SCHEMA = ("business_id string, reviews bigint, positive bigint
 
 def current_business_sentiment(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest logged totals of every business."""
-    updates = spark.read.schema(SENTIMENT_UPDATES_SCHEMA).parquet(f"{out_dir}/updates")
+    updates = BatchLog(spark, f"{out_dir}/updates").read_all(SENTIMENT_UPDATES_SCHEMA)
     newest = updates.groupBy("business_id").agg(
         F.max(F.struct("batch_id", "reviews", "positive", "negative", "rated", "stars_total")).alias("v"))
     return newest.select(

@@ -6,6 +6,8 @@ commit markers and progress records live next to the data they describe.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -29,17 +31,23 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: a temporary file renamed into place."""
+    """Write a small text file atomically: a temporary file renamed into place.
+
+    Nothing is ever deleted: writing the same text again is a no-op, and a
+    different text for an existing file is an error.
+    """
     fs, p = _fs(spark, path)
+    if fs.exists(p):
+        if read_text(spark, path) == text:
+            return
+        raise FileExistsError(f"{path} already holds a different record")
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
-    out = fs.create(tmp, True)
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
     if not fs.rename(tmp, p):
         raise OSError(f"could not commit {path}")
 

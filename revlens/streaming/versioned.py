@@ -1,16 +1,17 @@
 """A keyed target table maintained by merging batches, copy-on-write over Parquet.
 
-Each merge writes a complete new version of the target into its own folder
-and then records a commit marker; readers use the newest committed version.
-A merge that dies before its marker leaves no trace a reader can see, and a
-replayed merge rewrites the same version from the same base, so merges are
-idempotent. Platforms with a transactional table format would use its MERGE
+Each merge writes a complete new version of the target into a folder of its
+own (one per attempt) and then records a commit marker naming that folder;
+readers use the newest committed version. A merge that dies before its
+marker leaves nothing a reader can see, and replaying a committed version is
+a no-op, so merges are idempotent without deleting anything. Platforms with a transactional table format would use its MERGE
 instead; this keeps the same semantics on plain Parquet.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +26,8 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def _data(self, version: int) -> str:
-        return f"{self.root}/data/v={version:012d}"
+    def _attempt(self, version: int) -> str:
+        return f"{self.root}/data/v={version:012d}-{uuid.uuid4().hex}"
 
     def _marker(self, version: int) -> str:
         return f"{self.root}/commits/{version:012d}.json"
@@ -41,20 +42,22 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The newest committed version (or the given one); empty before the first commit."""
+        commits = {c["version"]: c for c in self.commits()}
         if version is None:
-            last = self.last_commit()
-            if last is None:
+            if not commits:
                 return self.spark.createDataFrame([], self.schema)
-            version = last["version"]
-        return self.spark.read.schema(self.schema).parquet(self._data(version))
+            version = max(commits)
+        return self.spark.read.schema(self.schema).parquet(commits[version]["path"])
 
     def merge(self, batch: DataFrame, key: Sequence[str], order: str, version: int,
               info: dict | None = None) -> None:
         """Commit ``version``: for each key the row with the greatest ``order``
         among the previous committed version and ``batch``.
 
-        Replaying a version recomputes it from the same base, so it changes nothing.
+        Replaying a committed version changes nothing.
         """
+        if storage.exists(self.spark, self._marker(version)):
+            return
         base_commit = self.last_commit(below=version)
         base = self.read(base_commit["version"]) if base_commit else self.spark.createDataFrame([], self.schema)
         cols = base.columns
@@ -62,6 +65,7 @@ class VersionedTable:
         packed = F.struct(F.col(order).alias("_order"), *[F.col(c) for c in cols])
         newest = union.groupBy(*key).agg(F.max(packed).alias("_v"))
         merged = newest.select(*[F.col(f"_v.{c}").alias(c) for c in cols])
-        merged.write.mode("overwrite").parquet(self._data(version))
-        record = {"version": version, **(info or {})}
+        path = self._attempt(version)
+        merged.write.mode("errorifexists").parquet(path)
+        record = {"version": version, "path": path, **(info or {})}
         storage.write_text(self.spark, self._marker(version), json.dumps(record, sort_keys=True))
