@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from revlens.plans import feed, reports
 from revlens.sources import profiles, tables
-from revlens.streaming import jobs, merge
+from revlens.streaming import jobs, merge, storage
 from revlens.operators import ordering, words
 from tests.compare import rows_of_spark
 from tests.conftest import tables_dir
@@ -96,3 +97,12 @@ def test_word_count_lines_are_the_counts(spark, scratch):
     reports.write_word_counts(spark, d, out)
     lines = spark.read.text(out).count()
     assert lines == reports.full_word_counts(spark, d).count()
+
+
+def test_commit_markers_are_never_replaced(spark, scratch):
+    path = os.path.join(scratch, "marker.json")
+    storage.write_text(spark, path, '{"version": 1}')
+    storage.write_text(spark, path, '{"version": 1}')
+    with pytest.raises(FileExistsError):
+        storage.write_text(spark, path, '{"version": 2}')
+    assert storage.read_text(spark, path) == '{"version": 1}'
