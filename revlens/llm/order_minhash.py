@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revlens.llm.batches import slices, utf8_of
+from revlens.llm.hashing import mixed
 
 KMER_BYTES = 8
 COMPONENTS = 64
@@ -25,13 +26,6 @@ TUPLE = 2
 STARTS = np.arange(COMPONENTS, dtype=np.uint64) * np.uint64(2**64 // COMPONENTS)
 
 
-def mixed(values: np.ndarray) -> np.ndarray:
-    """A 64-bit finalizer: every input bit reaches every output bit."""
-    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return values ^ (values >> np.uint64(32))
-
-
 def fingerprint(text: np.ndarray) -> str:
     """Fingerprint of one text's UTF-8 bytes, as hexadecimal digits.
 

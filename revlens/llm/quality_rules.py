@@ -152,9 +152,9 @@ def judged_documents(documents: DataFrame, least: float = 0.5) -> DataFrame:
     """Counts, base rules and the learned verdict for each document.
 
     ``base_failed`` marks texts under 50 words or with over half of the words in
-    repeated windows; the rules learn from the others. ``kept`` needs a sound base and a probability of at least
-    ``least``. Null texts are empty and fail. Repeated rows are judged each for
-    itself, other columns are ignored, and no rows give no rows.
+    repeated windows; the rules learn from the others. ``kept`` needs a sound base
+    and a probability of at least ``least``. Null texts are empty and fail. Repeated
+    rows are judged each for itself, other columns are ignored, and no rows give no rows.
     """
     counted = saved(with_counts(documents), "text-counts")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))

@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm.mixing import content_topic, mixed_documents
+from revlens.llm.near_dedup import near_duplicates
 from revlens.llm.packing import pack_documents
 from revlens.llm.pii import with_surrogates
 from revlens.llm.quality_rules import judged_documents
+from revlens.llm.repeated_bytes import without_repeats
 from revlens.llm.token_counts import section_tokens
 from revlens.llm.toxicity import fit_toxicity, with_toxicity
 
@@ -69,3 +71,16 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_toxicity(documents, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, by four-word shingles."""
+    return near_duplicates(table(spark, tables_dir, "documents"), 4).withColumn(
+        "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
+def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats elsewhere, and a digest of the rest."""
+    return without_repeats(table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
