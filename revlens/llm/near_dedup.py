@@ -29,6 +29,9 @@ SKETCH_VALUES = 64
 SIMILAR_PERCENT = 80
 #: Standard errors of a sketch by which estimates may miss the true similarity.
 SLACK = 4
+#: Values that only one of two similar documents can have, of both their sketches together.
+UNSHARED = 2 * SKETCH_VALUES * (100 - SIMILAR_PERCENT) / (100 + SIMILAR_PERCENT)
+UNSHARED += SLACK * (UNSHARED * 2 * SIMILAR_PERCENT / (100 + SIMILAR_PERCENT)) ** 0.5
 GAP = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
@@ -116,24 +119,17 @@ def rare_values(classes: DataFrame) -> DataFrame:
     places = (size - shared + 1 - (size - F.size("ranked"))).cast("int")
     return (listed.where(places > 0)
             .select("id", "n_shingles", (size - F.size("ranked")).alias("own_values"),
-                    F.slice(F.col("ranked.value"), F.lit(1), places).alias("rare"),
-                    # The upper halves of the values are enough to compare two sketches.
-                    F.transform("sketch", lambda value: F.shiftright(value, 32).cast("int")).alias("brief")))
-
-
-def likely_similar(one: Column, other: Column) -> Column:
-    """Whether the smallest values of two sketches' union lie in both often enough."""
-    least = SIMILAR_PERCENT / 100
-    least -= SLACK * (least * (1 - least) / SKETCH_VALUES) ** 0.5
-    union = F.slice(F.array_sort(F.array_union(one, other)), 1, SKETCH_VALUES)
-    return F.size(F.array_intersect(F.array_intersect(one, other), union)) >= least * F.size(union)
+                    F.slice(F.col("ranked.value"), F.lit(1), places).alias("rare")))
 
 
 def verified(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sketches' union and then whose full sets are similar enough."""
-    one, other = (sketches.select(F.col("id").alias(side), F.col("brief").alias(f"brief_{side}")) for side in "ab")
-    likely = (pairs.join(one, "a").join(other, "b")
-              .where(likely_similar(F.col("brief_a"), F.col("brief_b"))).select("a", "b"))
+    least = SIMILAR_PERCENT / 100
+    least -= SLACK * (least * (1 - least) / SKETCH_VALUES) ** 0.5
+    one, other = (sketches.select(F.col("id").alias(side), F.col("sketch").alias(f"sketch_{side}")) for side in "ab")
+    union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH_VALUES)
+    both = F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), union)
+    likely = pairs.join(one, "a").join(other, "b").where(F.size(both) >= least * F.size(union)).select("a", "b")
     joined = (likely.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
               .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b"))
 
@@ -190,7 +186,7 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS) -> DataFram
                     .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"),
                          F.first("sketch").alias("sketch")), "shingle-classes")
     listed = saved(rare_values(classes), "inverted-lists")
-    sketches = listed.select("id", "brief")
+    sketches = classes.join(listed.select("id"), "id", "left_semi").select("id", "sketch")
     sets = saved(full_sets(documents.join(listed.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), size)
                  .dropDuplicates(["id"]), "shingle-sets")
 
@@ -203,20 +199,21 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS) -> DataFram
     components = connected(links)
 
     rest = (listed.join(components, "id", "left")
-            .select("id", "n_shingles", "rare", "brief", F.coalesce("component", "id").alias("component"))
+            .select("id", "n_shingles", "own_values", "rare", F.coalesce("component", "id").alias("component"))
             .withColumn("value", F.explode("rare")))
     split = rest.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low < high").select("value")
     rest = rest.join(split, "value")
     one, other = (rest.select("value", *(F.col(name).alias(f"{name}_{side}")
-                                         for name in ("id", "n_shingles", "rare", "brief", "component"))) for side in "ab")
+                                         for name in ("id", "n_shingles", "own_values", "rare",
+                                                                     "component"))) for side in "ab")
     fits: Column = 100 * F.least("n_shingles_a", "n_shingles_b") >= SIMILAR_PERCENT * F.greatest(
         "n_shingles_a", "n_shingles_b")
     second = (one.join(other, "value").where((F.col("id_a") < F.col("id_b")) & fits
                                              & (F.col("component_a") != F.col("component_b"))
+                                             & (F.col("own_values_a") + F.col("own_values_b") <= UNSHARED)
                                              # Each pair comes from one of its common lists only.
-                                             & (F.array_min(F.array_intersect("rare_a", "rare_b")) == F.col("value"))
-                                             & likely_similar(F.col("brief_a"), F.col("brief_b")))
+                                             & (F.array_min(F.array_intersect("rare_a", "rare_b")) == F.col("value")))
               .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
     components = connected(links.unionByName(verified(saved(second, "pairs"), sketches, sets)))
 
