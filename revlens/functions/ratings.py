@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A rating as typed into an export: optional spaces, an optional sign, digits,
 # an optional fraction that is ignored, optional spaces.
-STARS_PATTERN = r"^ *([+-]?[0-9]+)([.][0-9]*)? *$"
+STARS_PATTERN = r"^ *([+-]?[0-9]+)([.][0-9]*)? *\z"
 
 POSITIVE = "Positive"
 NEGATIVE = "Negative"

@@ -15,7 +15,7 @@ from revlens.functions import dates, ratings
 from revlens.sources import tables
 
 REVIEW_KEY = ("review_id", "ingested_at")
-REVIEW_ID_PATTERN = r"^[A-Za-z0-9_-]{22}$"
+REVIEW_ID_PATTERN = r"^[A-Za-z0-9_-]{22}\z"
 
 # Validation rules in the order they are checked; the first failure is the reason.
 REASONS = ("bad_review_id", "missing_business", "bad_stars", "bad_date", "missing_text")

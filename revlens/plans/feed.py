@@ -25,20 +25,17 @@ def review_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_review_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """Write the typed table and the quarantine; a rerun on the same input adds nothing.
-
-    An output that was completed before (its ``_SUCCESS`` marker exists) is
-    left as it is, so running twice leaves the same rows and nothing is
-    overwritten.
-    """
+    """Write the typed table and the quarantine; a rerun adds only the rows that are new."""
     checked = quality.checked_reviews(tables.reviews(spark, tables_dir))
-    _write_once(spark, quality.valid_reviews(checked), f"{out_dir}/reviews")
-    _write_once(spark, quality.rejected_reviews(checked), f"{out_dir}/quarantine")
+    _add_new(spark, quality.valid_reviews(checked), f"{out_dir}/reviews", ["review_id", "ingested_at"])
+    _add_new(spark, quality.rejected_reviews(checked), f"{out_dir}/quarantine", ["review_id", "ingested_at"])
 
 
-def _write_once(spark: SparkSession, df: DataFrame, path: str) -> None:
-    if not storage.exists(spark, f"{path}/_SUCCESS"):
-        df.write.mode("errorifexists").parquet(path)
+def _add_new(spark: SparkSession, df: DataFrame, path: str, keys: list[str]) -> None:
+    """Append the rows whose keys the output does not hold yet."""
+    if storage.exists(spark, f"{path}/_SUCCESS"):
+        df = df.join(spark.read.schema(df.schema).parquet(path).select(keys), keys, "left_anti").select(df.columns)
+    df.write.mode("append").parquet(path)
 
 
 def ingest_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,11 +67,11 @@ def _directory(spark: SparkSession, tables_dir: str):
 def run_business_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Write the clean directory to ``out_dir/businesses`` and conflicting ids to ``out_dir/business_quarantine``.
 
-    A completed output is left as it is, so a rerun on the same input adds nothing.
+    A rerun adds only businesses that are new.
     """
     clean, conflicts = _directory(spark, tables_dir)
-    _write_once(spark, clean, f"{out_dir}/businesses")
-    _write_once(spark, conflicts, f"{out_dir}/business_quarantine")
+    _add_new(spark, clean, f"{out_dir}/businesses", ["business_id"])
+    _add_new(spark, conflicts, f"{out_dir}/business_quarantine", ["business_id"])
 
 
 def latest_review_versions(spark: SparkSession, tables_dir: str) -> DataFrame:

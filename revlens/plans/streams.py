@@ -23,7 +23,8 @@ DAILY_SCHEMA = "day date, cuisine string, polarity string, n bigint"
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.review_stream(spark, tables_dir, file_pattern="reviews.parquet")
+    # As a pattern the path may name a single file or a folder of part files.
+    return jobs.review_stream(spark, f"{tables_dir.rstrip('/')}/reviews.parque[t]")
 
 
 def merge_review_batches(spark: SparkSession, tables_dir: str) -> DataFrame:

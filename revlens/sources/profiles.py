@@ -83,17 +83,10 @@ def _words(stops: DataFrame, name: str) -> frozenset[str]:
     return frozenset(r["word"] for r in _bounded_rows(sw, "stop_words") if r["word"] is not None)
 
 
-# Profiles already read in this process, per session, folder and profile name.
-_LOADED: dict[tuple, Profile] = {}
-
-
 def load_profile(spark: SparkSession, tables_dir: str, name: str) -> Profile:
-    """The named profile of the parameter tables in ``tables_dir`` (read once per session)."""
-    key = (id(spark), tables_dir, name)
-    if key not in _LOADED:
-        _LOADED[key] = profile_from_frames(name, tables.cuisine_keywords(spark, tables_dir),
-                                           tables.stop_words(spark, tables_dir))
-    return _LOADED[key]
+    """The named profile of the parameter tables in ``tables_dir``."""
+    return profile_from_frames(name, tables.cuisine_keywords(spark, tables_dir),
+                               tables.stop_words(spark, tables_dir))
 
 
 def load_stop_words(spark: SparkSession, tables_dir: str, name: str) -> frozenset[str]:

@@ -1,9 +1,7 @@
 """Structured Streaming jobs over the review feed.
 
-Every job reads the feed as a file stream, drops exact re-deliveries with
-event-time de-duplication on ``(review_id, ingested_at)`` (state bounded by a
-watermark on ``ingested_at``, since the feed arrives in that order), and keeps
-its progress and state in a checkpoint folder, so a stopped job restarts
+Every job reads the feed as a file stream, drops exact re-deliveries by
+``(review_id, ingested_at)`` however late they come, and keeps its progress and state in a checkpoint folder, so a stopped job restarts
 where it left off. Outputs go through a ``BatchLog``: each micro-batch writes
 a fresh folder and commits it with a marker, and a replayed batch whose
 marker exists is skipped, so nothing is repeated, lost or overwritten.
@@ -20,9 +18,6 @@ from revlens.sources import tables
 from revlens.streaming.batchlog import BatchLog
 from revlens.streaming.versioned import VersionedTable
 
-# How far behind the newest ingestion time a re-delivery may still arrive.
-REDELIVERY_WATERMARK = "1 day"
-
 
 def review_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
                   file_pattern: str | None = None) -> DataFrame:
@@ -41,9 +36,13 @@ def review_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
 
 
 def distinct_stream(stream: DataFrame) -> DataFrame:
-    """Exact re-deliveries dropped, across batches, with watermark-bounded state."""
-    return (stream.withWatermark("ingested_at", REDELIVERY_WATERMARK)
-            .dropDuplicates(["review_id", "ingested_at"]))
+    """Exact re-deliveries dropped, across batches.
+
+    The state holds the two key columns of every review seen, so no review is
+    lost for arriving late. For long feeds keep it on disk with the RocksDB
+    state store (``spark.sql.streaming.stateStore.providerClass``).
+    """
+    return stream.dropDuplicates(["review_id", "ingested_at"])
 
 
 def _run(query_builder, checkpoint: str, once: bool = True):

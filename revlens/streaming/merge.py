@@ -25,7 +25,7 @@ def ingest_day(ts) -> F.Column:
 
 def merge_daily_batches(spark: SparkSession, reviews: DataFrame, target_root: str,
                         days_per_commit: int = 1, max_commits: int | None = None) -> VersionedTable:
-    """Merge the feed's days after the last committed one into the target.
+    """Merge the feed's days from the last committed one on into the target.
 
     ``max_commits`` stops early (as a crash or a scheduled stop would); calling
     again resumes where the last commit left off.
@@ -34,10 +34,14 @@ def merge_daily_batches(spark: SparkSession, reviews: DataFrame, target_root: st
     feed = reviews.withColumn("_day", ingest_day(F.col("ingested_at")))
     last = target.last_commit()
     done_through = last["last_day"] if last else None
-    pending = feed.select("_day").distinct()
+    pending = feed.groupBy("_day").count()
     if done_through is not None:
-        pending = pending.where(F.col("_day") > F.lit(done_through))
-    days = sorted(r["_day"] for r in pending.collect())
+        # The last day is merged again if it has gained rows since.
+        pending = pending.where((F.col("_day") > F.lit(done_through))
+                                | ((F.col("_day") == F.lit(done_through))
+                                   & (F.col("count") != F.lit(last.get("last_day_rows", -1)))))
+    rows_of = {r["_day"]: r["count"] for r in pending.collect()}
+    days = sorted(rows_of)
     version = (last["version"] + 1) if last else 1
     commits = 0
     for start in range(0, len(days), days_per_commit):
@@ -46,7 +50,8 @@ def merge_daily_batches(spark: SparkSession, reviews: DataFrame, target_root: st
         chunk = days[start:start + days_per_commit]
         batch = feed.where(F.col("_day").isin(chunk)).drop("_day")
         target.merge(batch, ["review_id"], "ingested_at", version,
-                     {"first_day": chunk[0], "last_day": chunk[-1], "days": chunk})
+                     {"first_day": chunk[0], "last_day": chunk[-1], "days": chunk,
+                      "last_day_rows": rows_of[chunk[-1]]})
         version += 1
         commits += 1
     return target
