@@ -8,8 +8,9 @@ values; only these are looked at. The pairs found pass an estimate on the two
 sketches' union, and then the exact Jaccard similarity of the full sets decides.
 
 In a large group of copies most pairs tell nothing new. So each document is first
-compared with the most central document of each of its lists, and after that only
-with those documents of its lists that are not yet connected to it.
+compared with the most central document of each of its lists. After that it only
+meets those documents of its lists that are not yet connected to it and that, by
+what each has in common with the centre, can still be similar.
 """
 
 from __future__ import annotations
@@ -122,6 +123,31 @@ def rare_values(classes: DataFrame) -> DataFrame:
                     F.slice(F.col("ranked.value"), F.lit(1), places).alias("rare")))
 
 
+def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each pair (a, b) the sizes of both full sets and of what they share."""
+    joined = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
+              .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = []
+            for of_a, of_b in zip(batch.column("of_a"), batch.column("of_b"), strict=True):
+                a, b = (np.frombuffer(side.as_buffer(), np.uint64) for side in (of_a, of_b))
+                sizes.append((len(a), len(b), len(np.intersect1d(a, b, assume_unique=True))))
+            counts = np.array(sizes, np.int64).reshape(-1, 3)
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), *map(pa.array, counts.T)],
+                                             names=["a", "b", "size_a", "size_b", "shared"])
+
+    kind = dict(pairs.dtypes)["a"]
+    return joined.select("a", "b", "of_a", "of_b").mapInArrow(
+        run, f"a {kind}, b {kind}, size_a long, size_b long, shared long")
+
+
+def similar(size_a: Column, size_b: Column, shared: Column) -> Column:
+    """Whether two sets of these sizes with so many common members are similar enough."""
+    return 100 * shared >= SIMILAR_PERCENT * (size_a + size_b - shared)
+
+
 def verified(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sketches' union and then whose full sets are similar enough."""
     least = SIMILAR_PERCENT / 100
@@ -130,19 +156,62 @@ def verified(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFram
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH_VALUES)
     both = F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), union)
     likely = pairs.join(one, "a").join(other, "b").where(F.size(both) >= least * F.size(union)).select("a", "b")
-    joined = (likely.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
-              .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b"))
+    return overlaps(likely, sets).where(similar(F.col("size_a"), F.col("size_b"), F.col("shared"))).select("a", "b")
+
+
+def own_shingles(sets: DataFrame) -> DataFrame:
+    """id and the number of its shingles that no other of these sets has, if there are any."""
+    kind = dict(sets.dtypes)["id"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = []
-            for of_a, of_b in zip(batch.column("of_a"), batch.column("of_b"), strict=True):
-                a, b = (np.frombuffer(side.as_buffer(), np.uint64) for side in (of_a, of_b))
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                kept.append(100 * both >= SIMILAR_PERCENT * (len(a) + len(b) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+        for batch in slices(batches, "shingles"):
+            own = [np.frombuffer(held.as_buffer(), np.int64) for held in batch.column("shingles")]
+            rows = np.repeat(np.arange(len(own)), [len(held) for held in own])
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(rows)), pa.array(np.concatenate(own))],
+                                             names=["id", "shingle"])
+
+    return (sets.select("id", "shingles").mapInArrow(run, f"id {kind}, shingle long")
+            .groupBy("shingle").agg(F.count("*").alias("documents"), F.min("id").alias("id"))
+            .where("documents = 1").groupBy("id").agg(F.count("*").alias("own")))
+
 
-    return joined.select("a", "b", "of_a", "of_b").mapInArrow(run, likely.schema)
+def open_pairs(listed: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different components that share a list and may still be similar.
+
+    Most pairs of a large group are ruled out without looking at them one by one. Both
+    documents are measured once against their list's centre. They can share no more than
+    the smaller of their parts inside the centre, plus the smaller of their parts outside
+    it, where shingles that only one document has do not count.
+    """
+    entries = (listed.join(components, "id", "left")
+               .select("id", "own_values", "rare", F.coalesce("component", "id").alias("component"))
+               .withColumn("value", F.explode("rare")))
+    split = (entries.groupBy("value")
+             .agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                  F.min(F.struct("own_values", "id")).alias("central"))
+             .where("low < high")
+             .select("value", F.col("central.id").alias("centre"), F.col("central.own_values").alias("fewest")))
+    entries = saved(entries.join(split, "value").where(F.col("own_values") + F.col("fewest") <= UNSHARED),
+                    "open-lists")
+
+    own = own_shingles(sets.join(entries.select("id").distinct(), "id", "left_semi"))
+    size, shared = F.col("size_a"), F.col("shared")
+    measured = (overlaps(entries.select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct(), sets)
+                .join(own.withColumnRenamed("id", "a"), "a", "left")
+                .select(F.col("a").alias("id"), F.col("b").alias("centre"), size.alias("size"), shared.alias("inside"),
+                        F.greatest(F.lit(0), size - shared - F.coalesce("own", F.lit(0))).alias("outside")))
+    entries = saved(entries.join(measured, ["id", "centre"]), "measured-lists")
+
+    one, other = (entries.select("value", *(F.col(name).alias(f"{name}_{side}") for name in (
+        "id", "component", "size", "inside", "outside", "own_values", "rare"))) for side in "ab")
+    most = F.least("inside_a", "inside_b") + F.least("outside_a", "outside_b")
+    return (one.join(other, "value")
+            .where((F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b"))
+                   & similar(F.col("size_a"), F.col("size_b"), most)
+                   & (F.col("own_values_a") + F.col("own_values_b") <= UNSHARED)
+                   # Each pair comes from one of its common lists only.
+                   & (F.array_min(F.array_intersect("rare_a", "rare_b")) == F.col("value")))
+            .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -198,24 +267,8 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS) -> DataFram
     links = saved(verified(first, sketches, sets), "links")
     components = connected(links)
 
-    rest = (listed.join(components, "id", "left")
-            .select("id", "n_shingles", "own_values", "rare", F.coalesce("component", "id").alias("component"))
-            .withColumn("value", F.explode("rare")))
-    split = rest.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-        .where("low < high").select("value")
-    rest = rest.join(split, "value")
-    one, other = (rest.select("value", *(F.col(name).alias(f"{name}_{side}")
-                                         for name in ("id", "n_shingles", "own_values", "rare",
-                                                                     "component"))) for side in "ab")
-    fits: Column = 100 * F.least("n_shingles_a", "n_shingles_b") >= SIMILAR_PERCENT * F.greatest(
-        "n_shingles_a", "n_shingles_b")
-    second = (one.join(other, "value").where((F.col("id_a") < F.col("id_b")) & fits
-                                             & (F.col("component_a") != F.col("component_b"))
-                                             & (F.col("own_values_a") + F.col("own_values_b") <= UNSHARED)
-                                             # Each pair comes from one of its common lists only.
-                                             & (F.array_min(F.array_intersect("rare_a", "rare_b")) == F.col("value")))
-              .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
-    components = connected(links.unionByName(verified(saved(second, "pairs"), sketches, sets)))
+    second = saved(open_pairs(listed, components, sets), "pairs")
+    components = connected(links.unionByName(verified(second, sketches, sets)))
 
     named = (classes.select("set_key", "id").join(components, "id", "left")
              .select("set_key", F.coalesce("component", "id").alias("component")))
