@@ -14,10 +14,6 @@ from revlens.session import new_work_dir
 from revlens.sources import profiles, tables
 from revlens.streaming import jobs, merge
 
-# The sample feeds span years of ingestion days; grouping a year of days per
-# commit keeps the number of commits small with the same result.
-SAMPLE_DAYS_PER_COMMIT = 366
-
 TOP_WORDS_SCHEMA = "cuisine string, polarity string, rank bigint, word string, n bigint"
 DAILY_SCHEMA = "day date, cuisine string, polarity string, n bigint"
 
@@ -29,10 +25,9 @@ def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_review_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the feed into the current-review table day by day and return the target."""
-    root = new_work_dir(spark, "merge-review-batches")
-    target = merge.merge_daily_batches(spark, tables.reviews(spark, tables_dir), root,
-                                       days_per_commit=SAMPLE_DAYS_PER_COMMIT)
-    return target.read()
+    target = f"{new_work_dir(spark, 'merge-review-batches')}/reviews"
+    merge.merge_daily_batches(spark, tables.reviews(spark, tables_dir), target)
+    return merge.current_reviews(spark, target)
 
 
 def streaming_review_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,8 +41,8 @@ def streaming_review_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_latest_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the stream into the current-review table; returns the target."""
     work = new_work_dir(spark, "streaming-latest-reviews")
-    target = jobs.run_latest_reviews(spark, _feed(spark, tables_dir), f"{work}/target", f"{work}/checkpoint")
-    return target.read()
+    jobs.run_latest_reviews(spark, _feed(spark, tables_dir), f"{work}/target", f"{work}/checkpoint")
+    return merge.current_reviews(spark, f"{work}/target")
 
 
 def streaming_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:

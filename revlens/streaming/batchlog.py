@@ -4,11 +4,16 @@ Each micro-batch writes its rows into a fresh attempt folder and then records
 a marker naming it. A batch whose marker exists is skipped when replayed, and
 readers only see folders named by markers, so a restart neither repeats nor
 loses a batch, and nothing is overwritten or deleted.
+
+Batches belong to the stream that wrote them. Spark numbers them from 0 again when
+a job starts with a new checkpoint; that is another stream, whose batches are added
+to those of the first.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,32 +26,38 @@ class BatchLog:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _marker(self, batch_id: int) -> str:
-        return f"{self.root}/_batches/{batch_id:012d}.json"
-
-    def write(self, batch_id: int, df: DataFrame) -> None:
+    def write(self, checkpoint: str, batch_id: int, df: DataFrame) -> None:
         """Write one batch's rows once; a replay of a committed batch does nothing."""
-        if storage.exists(self.spark, self._marker(batch_id)):
+        stream = json.loads(storage.read_text(self.spark, f"{checkpoint}/metadata"))["id"]
+        streams = storage.list_names(self.spark, f"{self.root}/_batches")
+        name = next((n for n in streams if n.endswith(stream)), f"{time.time_ns():020d}-{stream}")
+        marker = f"{self.root}/_batches/{name}/{batch_id:012d}.json"
+        if storage.exists(self.spark, marker):
             return
         path = f"{self.root}/batch={batch_id:012d}-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
-        storage.write_text(self.spark, self._marker(batch_id),
-                           json.dumps({"batch_id": batch_id, "path": path}, sort_keys=True))
+        storage.write_text(self.spark, marker, json.dumps({"batch_id": batch_id, "path": path}, sort_keys=True))
 
-    def commits(self) -> list[dict]:
-        names = [n for n in storage.list_names(self.spark, f"{self.root}/_batches") if n.endswith(".json")]
-        return [json.loads(storage.read_text(self.spark, f"{self.root}/_batches/{n}")) for n in names]
+    def _markers(self) -> list[list[str]]:
+        """Paths of each stream's markers in the order of its batches, the newest stream last."""
+        folders = [f"{self.root}/_batches/{n}" for n in storage.list_names(self.spark, f"{self.root}/_batches")]
+        return [[f"{folder}/{n}" for n in storage.list_names(self.spark, folder) if n.endswith(".json")]
+                for folder in folders]
 
-    def read_all(self, schema: str) -> DataFrame:
-        """The rows of every committed batch."""
-        paths = [c["path"] for c in self.commits()]
-        if not paths:
+    def _read(self, markers: list[str], schema: str) -> DataFrame:
+        if not markers:
             return self.spark.createDataFrame([], schema)
+        paths = [row.path for row in self.spark.read.schema("path string").json(markers).collect()]
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def read_all(self, schema: str) -> DataFrame:
+        """The rows of every committed batch of every stream."""
+        return self._read(sum(self._markers(), []), schema)
+
+    def read_newest_stream(self, schema: str) -> DataFrame:
+        """The rows of every committed batch of the stream that began last."""
+        return self._read(sum(self._markers()[-1:], []), schema)
+
     def read_last(self, schema: str) -> DataFrame:
         """The rows of the newest committed batch."""
-        commits = self.commits()
-        if not commits:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(max(commits, key=lambda c: c["batch_id"])["path"])
+        return self._read(sum(self._markers()[-1:], [])[-1:], schema)

@@ -1,10 +1,11 @@
 """Structured Streaming jobs over the review feed.
 
 Every job reads the feed as a file stream, drops exact re-deliveries by
-``(review_id, ingested_at)`` however late they come, and keeps its progress and state in a checkpoint folder, so a stopped job restarts
-where it left off. Outputs go through a ``BatchLog``: each micro-batch writes
-a fresh folder and commits it with a marker, and a replayed batch whose
-marker exists is skipped, so nothing is repeated, lost or overwritten.
+``(review_id, ingested_at)`` however late they come, and keeps its progress and
+state in a checkpoint folder, so a stopped job restarts where it left off. Outputs
+go through a ``BatchLog``: each micro-batch writes a fresh folder and commits it
+with a marker, and a replayed batch whose marker exists is skipped, so nothing is
+repeated, lost or overwritten.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from revlens.functions import dates, ratings, text
 from revlens.operators import prepare, quality, words
 from revlens.sources import tables
+from revlens.streaming import merge
 from revlens.streaming.batchlog import BatchLog
-from revlens.streaming.versioned import VersionedTable
 
 
 def review_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
@@ -67,8 +68,8 @@ def run_review_ingest(spark: SparkSession, stream: DataFrame, out_dir: str, chec
             ratings.parse_stars(F.col("stars")).alias("stars_int"),
             dates.parse_written_at(F.col("date")).alias("written_at")).persist()
         try:
-            BatchLog(spark, f"{out_dir}/reviews").write(batch_id, quality.valid_reviews(checked))
-            BatchLog(spark, f"{out_dir}/quarantine").write(batch_id, quality.rejected_reviews(checked))
+            BatchLog(spark, f"{out_dir}/reviews").write(checkpoint, batch_id, quality.valid_reviews(checked))
+            BatchLog(spark, f"{out_dir}/quarantine").write(checkpoint, batch_id, quality.rejected_reviews(checked))
         finally:
             checked.unpersist()
 
@@ -76,8 +77,8 @@ def run_review_ingest(spark: SparkSession, stream: DataFrame, out_dir: str, chec
 
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """Every committed batch of a stream output."""
-    return BatchLog(spark, root).read_all(schema)
+    """Every committed row of a review output, once even if a new checkpoint read it again."""
+    return quality.distinct_versions(BatchLog(spark, root).read_all(schema))
 
 
 VALID_SCHEMA = ("review_id string, user_id string, business_id string, stars int, "
@@ -89,15 +90,12 @@ QUARANTINE_SCHEMA = "review_id string, ingested_at timestamp, reason string"
 # ---------------------------------------------------------- current state
 
 
-def run_latest_reviews(spark: SparkSession, stream: DataFrame, target_root: str, checkpoint: str) -> VersionedTable:
-    """Upsert each micro-batch into the current-review table (later ``ingested_at`` wins)."""
-    target = VersionedTable(spark, target_root, tables.REVIEWS_SCHEMA)
-
+def run_latest_reviews(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str) -> None:
+    """Add each micro-batch to the current-review table (later ``ingested_at`` wins)."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        target.merge(batch, ["review_id"], "ingested_at", batch_id + 1, {"batch_id": batch_id})
+        merge.add_versions(spark, batch, target)
 
     _run(stream.writeStream.foreachBatch(write), checkpoint)
-    return target
 
 
 # ----------------------------------------------------------- aggregations
@@ -113,7 +111,7 @@ def run_top_words(spark: SparkSession, stream: DataFrame, businesses: DataFrame,
     counts = exploded.groupBy("cuisine", "polarity", "word").agg(F.sum("weight").alias("n"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        BatchLog(spark, f"{out_dir}/reports").write(batch_id, words.top_words(batch, profile))
+        BatchLog(spark, f"{out_dir}/reports").write(checkpoint, batch_id, words.top_words(batch, profile))
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 
@@ -136,7 +134,7 @@ def run_daily_polarity_counts(spark: SparkSession, stream: DataFrame, businesses
               .groupBy("day", "cuisine", "polarity").agg(F.sum("weight").alias("n")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        BatchLog(spark, f"{out_dir}/reports").write(batch_id, batch)
+        BatchLog(spark, f"{out_dir}/reports").write(checkpoint, batch_id, batch)
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 
@@ -180,7 +178,7 @@ def run_business_sentiment(spark: SparkSession, stream: DataFrame, out_dir: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         BatchLog(spark, f"{out_dir}/updates").write(
-            batch_id, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+            checkpoint, batch_id, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
     _run(totals.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
@@ -190,8 +188,8 @@ SENTIMENT_UPDATES_SCHEMA = ("business_id string, reviews bigint, positive bigint
 
 
 def current_business_sentiment(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest logged totals of every business."""
-    updates = BatchLog(spark, f"{out_dir}/updates").read_all(SENTIMENT_UPDATES_SCHEMA)
+    """The newest logged totals of every business, by the stream that began last."""
+    updates = BatchLog(spark, f"{out_dir}/updates").read_newest_stream(SENTIMENT_UPDATES_SCHEMA)
     newest = updates.groupBy("business_id").agg(
         F.max(F.struct("batch_id", "reviews", "positive", "negative", "rated", "stars_total")).alias("v"))
     return newest.select(

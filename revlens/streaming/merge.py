@@ -1,57 +1,69 @@
-"""Maintaining the current-review table by merging the feed in daily batches.
-
-The feed is cut by the UTC calendar day of ``ingested_at`` and merged into a
-target keyed by ``review_id`` in day order; a stored row is replaced only by
-a later ``ingested_at``. Each commit records the days it covers, so a
-restarted job resumes after the last committed day, and replaying a day
-changes nothing. Because "latest ingested_at wins" is associative and
-commutative, several consecutive days may share one commit
-(``days_per_commit``) with exactly the same result as one commit per day.
+"""The current-review table: every delivered version, appended day by day of arrival.
+
+A batch only appends the rows that the target does not hold yet, so it costs no more
+than its own days, and replaying it, in full or after a stop half-way, changes nothing.
+Files are ordered by ``ingested_at``, whose bounds in the Parquet footers let a batch
+skip the files of all other days. Readers take the newest version of each review.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions import dates
+from revlens.operators import quality
 from revlens.sources import tables
-from revlens.streaming.versioned import VersionedTable
+from revlens.streaming import storage
+
+KEY = list(quality.REVIEW_KEY)
+
+
+def stored_versions(spark: SparkSession, target: str) -> DataFrame:
+    """All rows that the target holds."""
+    if not storage.exists(spark, target):
+        return spark.createDataFrame([], tables.REVIEWS_SCHEMA)
+    return spark.read.schema(tables.REVIEWS_SCHEMA).parquet(target)
+
 
+def current_reviews(spark: SparkSession, target: str) -> DataFrame:
+    """The newest version of every review in the target."""
+    return quality.latest_versions(stored_versions(spark, target))
 
-def ingest_day(ts) -> F.Column:
-    return F.date_format(dates.utc_day(ts), "yyyy-MM-dd")
 
+def arrived_between(first: int, last: int) -> Column:
+    """Whether a row came between two instants, in microseconds; scans skip other files."""
+    return F.col("ingested_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
 
-def merge_daily_batches(spark: SparkSession, reviews: DataFrame, target_root: str,
-                        days_per_commit: int = 1, max_commits: int | None = None) -> VersionedTable:
-    """Merge the feed's days from the last committed one on into the target.
 
-    ``max_commits`` stops early (as a crash or a scheduled stop would); calling
-    again resumes where the last commit left off.
+def add_versions(spark: SparkSession, reviews: DataFrame, target: str) -> None:
+    """Append the rows that the target lacks."""
+    at = F.unix_micros("ingested_at")
+    first, last = reviews.agg(F.min(at), F.max(at)).first()
+    if first is None:
+        return
+    held = stored_versions(spark, target).where(arrived_between(first, last)).select(KEY)
+    new = quality.distinct_versions(reviews.select(*tables.REVIEW_COLUMNS)).join(held, KEY, "left_anti")
+    new.repartitionByRange("ingested_at").sortWithinPartitions("ingested_at").write.mode("append").parquet(target)
+
+
+def merge_daily_batches(spark: SparkSession, reviews: DataFrame, target: str, max_days: int | None = None) -> None:
+    """Bring every UTC day of arrival that has rows the target lacks up to date, oldest first.
+
+    The stored rows are the record of what is done, so a restart goes on where the last
+    run stopped, and a day that was still open then is completed. A backlog of many days
+    takes one Spark job. ``max_days`` ends the run after so many days.
     """
-    target = VersionedTable(spark, target_root, tables.REVIEWS_SCHEMA)
-    feed = reviews.withColumn("_day", ingest_day(F.col("ingested_at")))
-    last = target.last_commit()
-    done_through = last["last_day"] if last else None
-    pending = feed.groupBy("_day").count()
-    if done_through is not None:
-        # The last day is merged again if it has gained rows since.
-        pending = pending.where((F.col("_day") > F.lit(done_through))
-                                | ((F.col("_day") == F.lit(done_through))
-                                   & (F.col("count") != F.lit(last.get("last_day_rows", -1)))))
-    rows_of = {r["_day"]: r["count"] for r in pending.collect()}
-    days = sorted(rows_of)
-    version = (last["version"] + 1) if last else 1
-    commits = 0
-    for start in range(0, len(days), days_per_commit):
-        if max_commits is not None and commits >= max_commits:
-            break
-        chunk = days[start:start + days_per_commit]
-        batch = feed.where(F.col("_day").isin(chunk)).drop("_day")
-        target.merge(batch, ["review_id"], "ingested_at", version,
-                     {"first_day": chunk[0], "last_day": chunk[-1], "days": chunk,
-                      "last_day_rows": rows_of[chunk[-1]]})
-        version += 1
-        commits += 1
-    return target
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        at = F.unix_micros("ingested_at")
+        return (rows.select(KEY).distinct().groupBy(dates.utc_day(F.col("ingested_at")).alias("day"))
+                .agg(F.count("*").alias(name), F.min(at).alias("first"), F.max(at).alias("last")))
+
+    held = counted(stored_versions(spark, target), "held").select("day", "held")
+    behind = counted(reviews, "arrived").join(held, "day", "left").where(
+        F.col("arrived") > F.coalesce("held", F.lit(0)))
+    if max_days is not None:
+        behind = behind.orderBy("day").limit(max_days)
+    first, last = behind.agg(F.min("first"), F.max("last")).first()
+    if first is not None:
+        add_versions(spark, reviews.where(arrived_between(first, last)), target)

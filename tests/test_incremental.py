@@ -38,16 +38,36 @@ def _arrive(folder: str, landing: str):
 
 
 def test_merge_batches_resume(spark, scratch):
-    reviews = tables.reviews(spark, tables_dir(D))
-    root = os.path.join(scratch, "target")
-    merge.merge_daily_batches(spark, reviews, root, days_per_commit=500, max_commits=3)
-    target = merge.merge_daily_batches(spark, reviews, root, days_per_commit=500)
-    want = rows_of_spark(feed.latest_review_versions(spark, tables_dir(D)))
-    assert rows_of_spark(target.read()) == want
-    last = target.last_commit()
-    replay = reviews.where(merge.ingest_day(F.col("ingested_at")).isin(last["days"]))
-    target.merge(replay, ["review_id"], "ingested_at", last["version"], last)
-    assert rows_of_spark(target.read()) == want
+    reviews = tables.reviews(spark, tables_dir("sf0.001"))
+    target = os.path.join(scratch, "target")
+    merge.merge_daily_batches(spark, reviews, target, max_days=100)
+    days = merge.stored_versions(spark, target).select(F.to_date("ingested_at")).distinct()
+    assert days.count() == 100
+    merge.merge_daily_batches(spark, reviews, target)
+    want = rows_of_spark(feed.latest_review_versions(spark, tables_dir("sf0.001")))
+    assert rows_of_spark(merge.current_reviews(spark, target)) == want
+    held = merge.stored_versions(spark, target).count()
+    merge.add_versions(spark, reviews, target)
+    assert merge.stored_versions(spark, target).count() == held == reviews.dropDuplicates(
+        ["review_id", "ingested_at"]).count()
+
+
+def test_new_checkpoint_on_an_old_target_loses_nothing(spark, scratch):
+    reviews = tables.reviews(spark, tables_dir("sf0.001"))
+    early = F.col("ingested_at") < "2019-01-01"
+    out = os.path.join(scratch, "out")
+    for name, rows in (("old", reviews.where(early)), ("new", reviews.where(~early)), ("all", reviews)):
+        rows.coalesce(1).write.parquet(f"{scratch}/{name}")
+        for run in (jobs.run_review_ingest, jobs.run_latest_reviews, jobs.run_business_sentiment):
+            run(spark, jobs.review_stream(spark, f"{scratch}/{name}"), f"{out}/{run.__name__}",
+                f"{scratch}/checkpoint-{name}/{run.__name__}")
+    valid = jobs.read_batches(spark, f"{out}/run_review_ingest/reviews", jobs.VALID_SCHEMA)
+    want = feed.ingest_reviews(spark, tables_dir("sf0.001"))
+    assert rows_of_spark(valid) == rows_of_spark(want.select(valid.columns))
+    assert rows_of_spark(merge.current_reviews(spark, f"{out}/run_latest_reviews")) \
+        == rows_of_spark(feed.latest_review_versions(spark, tables_dir("sf0.001")))
+    totals = jobs.current_business_sentiment(spark, f"{out}/run_business_sentiment").selectExpr("sum(reviews)").first()
+    assert totals[0] == reviews.dropDuplicates(["review_id", "ingested_at"]).where("business_id IS NOT NULL").count()
 
 
 def test_stream_restarts(spark, scratch):
@@ -72,7 +92,7 @@ def test_stream_restarts(spark, scratch):
     quarantine = jobs.read_batches(spark, f"{out}/ingest/quarantine", jobs.QUARANTINE_SCHEMA) \
         .select("review_id", "ingested_at", "reason")
     assert rows_of_spark(quarantine) == rows_of_spark(feed.review_quarantine(spark, d))
-    latest = jobs.VersionedTable(spark, f"{out}/latest", tables.REVIEWS_SCHEMA).read()
+    latest = merge.current_reviews(spark, f"{out}/latest")
     assert rows_of_spark(latest) == rows_of_spark(feed.latest_review_versions(spark, d))
     top = jobs.latest_report(spark, f"{out}/top", "cuisine string, polarity string, rank bigint, word string, n bigint")
     distinct_reviews = tables.reviews(spark, d).dropDuplicates(["review_id", "ingested_at"])

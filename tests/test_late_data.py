@@ -49,8 +49,9 @@ def test_ingest_adds_only_new_rows(spark, scratch):
 def test_merge_completes_a_day_that_was_open(spark, scratch):
     day = tables.reviews(spark, tables_dir(D)).limit(2).withColumn("ingested_at", F.lit("2021-05-01 10:00:00").cast(
         "timestamp")).withColumn("review_id", F.concat(F.lit("r"), F.monotonically_increasing_id())).persist()
-    merge.merge_daily_batches(spark, day.where("review_id = 'r0'"), scratch)
-    assert merge.merge_daily_batches(spark, day, scratch).read().count() == 2
+    for rows in (day.where("review_id = 'r0'"), day):
+        merge.merge_daily_batches(spark, rows, scratch)
+    assert merge.current_reviews(spark, scratch).count() == 2
 
 
 def test_a_rating_with_a_line_break_is_not_a_number(spark):
