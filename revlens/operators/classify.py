@@ -9,7 +9,7 @@ document frequency fitted on training rows, multinomial logistic regression.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, Tokenizer
 from pyspark.ml.functions import vector_to_array
@@ -24,6 +24,8 @@ NUM_FEATURES = 262_144
 MAX_ITER = 10
 REG_PARAM = 0.001
 TRAIN_PERCENT = 60
+# Levels in which the tasks' gradients, one per partition, are summed before the driver gets them.
+AGGREGATION_DEPTH = 3
 
 
 def labelled_examples(reviews: DataFrame, businesses: DataFrame, profile: Profile) -> DataFrame:
@@ -68,31 +70,29 @@ def pipeline(num_features: int = NUM_FEATURES, max_iter: int = MAX_ITER,
     tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features)
     idf = IDF(inputCol="tf", outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol=label_col, maxIter=max_iter,
-                            regParam=reg_param)
+                            regParam=reg_param, aggregationDepth=AGGREGATION_DEPTH)
     return Pipeline(stages=[tokenizer, tf, idf, lr])
 
 
-# Training rows per partition while fitting. Every optimiser pass builds one
-# dense gradient of classes x features doubles per partition, so small
-# training sets are fitted in few partitions and large ones on every core.
-ROWS_PER_FIT_PARTITION = 5_000
+def declared_classes(label: str, classes: int) -> Column:
+    """The label column, stating how many classes there are even if some have no rows."""
+    return F.col(label).alias(label, metadata={"ml_attr": {"type": "nominal", "num_vals": classes}})
 
 
-def narrowed_for_fit(rows: DataFrame) -> DataFrame:
-    """``rows`` coalesced (no shuffle) to about ROWS_PER_FIT_PARTITION rows per partition."""
-    count = rows.count()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    parts = max(1, min(cores, -(-count // ROWS_PER_FIT_PARTITION)))
-    return rows.coalesce(parts) if rows.rdd.getNumPartitions() > parts else rows
+def fit(train: DataFrame, estimator: Pipeline, classes: int) -> PipelineModel:
+    """Fit on the training rows' term counts.
 
-
-def fit(train: DataFrame, estimator: Pipeline):
-    """Fit on the training rows, kept cached across the optimiser's passes."""
-    cached = train.persist()
+    Text is split and hashed once; only counts and labels stay cached for the
+    passes of the later stages.
+    """
+    tokenizer, tf, idf, regression = estimator.getStages()
+    counted = tf.transform(tokenizer.transform(train)).select(
+        tf.getOutputCol(), declared_classes(regression.getLabelCol(), classes)).persist()
     try:
-        return estimator.fit(narrowed_for_fit(cached))
+        fitted = Pipeline(stages=[idf, regression]).fit(counted)
     finally:
-        cached.unpersist()
+        counted.unpersist()
+    return PipelineModel([tokenizer, tf, *fitted.stages])
 
 
 def probability_rows(scored: DataFrame, *keys: str) -> DataFrame:

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import HashingTF, Tokenizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,12 +56,18 @@ def _train_test(spark: SparkSession, tables_dir: str):
     return (split.where(F.col("split") == "train"), split.where(F.col("split") == "test"), profile)
 
 
+def _classes(profile) -> int:
+    """Class ids run from 0, which stands for no cuisine, to the largest label."""
+    return max(profile.label_of().values()) + 1
+
+
 def train_cuisine_model(spark: SparkSession, tables_dir: str,
-                        num_features: int = classify.NUM_FEATURES):
-    """Fit the cuisine pipeline on the training examples; returns (model, test rows, profile)."""
+                        num_features: int = classify.NUM_FEATURES, model_path: str | None = None):
+    """Fit the cuisine pipeline, or load it from ``model_path``; returns (model, test rows, profile)."""
     train, test, profile = _train_test(spark, tables_dir)
-    model = classify.fit(train, classify.pipeline(num_features))
-    return model, test, profile
+    if model_path:
+        return PipelineModel.load(model_path), test, profile
+    return classify.fit(train, classify.pipeline(num_features), _classes(profile)), test, profile
 
 
 def _predictions(model, test: DataFrame, profile) -> DataFrame:
@@ -88,9 +93,9 @@ def cuisine_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_cuisine_classifier(spark, tables_dir, new_work_dir(spark, "cuisine-classifier"))
 
 
-def classifier_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Class probabilities (ids 0..6) of every held-out example."""
-    model, test, _ = train_cuisine_model(spark, tables_dir)
+def classifier_probabilities(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Class probabilities (ids 0..6) of every held-out example, by a saved model if one is given."""
+    model, test, _ = train_cuisine_model(spark, tables_dir, model_path=model_path)
     scored = model.transform(test)
     return classify.probability_rows(scored, "review_id", "ingested_at", "label_cat")
 
@@ -110,9 +115,9 @@ def evaluation(predictions: DataFrame) -> DataFrame:
         F.col("cat").alias("label_cat"), *[F.col(c).cast("bigint") for c in ("support", "predicted", "correct")])
 
 
-def classifier_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Support, predicted and correct counts per cuisine on the held-out examples."""
-    model, test, profile = train_cuisine_model(spark, tables_dir)
+def classifier_evaluation(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Support, predicted and correct counts per cuisine on the held-out examples, by a saved model if given."""
+    model, test, profile = train_cuisine_model(spark, tables_dir, model_path=model_path)
     return evaluation(_predictions(model, test, profile))
 
 
@@ -184,7 +189,7 @@ def polarity_classifier(spark: SparkSession, tables_dir: str,
     examples = classify.with_split(polarity_examples(spark, tables_dir))
     train = examples.where(F.col("split") == "train")
     test = examples.where(F.col("split") == "test")
-    model = classify.fit(train, classify.pipeline(num_features))
+    model = classify.fit(train, classify.pipeline(num_features), classes=2)
     scored = model.transform(test)
     return scored.select("review_id", "label", "prediction",
                          vector_to_array_at(F.col("probability"), 1).alias("probability"))
@@ -195,12 +200,16 @@ def vector_to_array_at(vector, index: int):
 
 
 def untagged_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct review versions with text whose directory row matches no classifier cuisine."""
+    """Distinct review versions with text of businesses with a directory row that matches no classifier cuisine.
+
+    A business that also has a matching row counts too. The directory side is not grouped
+    by business, so that adaptive execution can split a busy business in the join.
+    """
     profile = profiles.load_profile(spark, tables_dir, profiles.CLASSIFIER)
     tokens = prepare.category_tokens(F.col("categories"), profile.stop_words)
     untagged_rows = (tables.businesses(spark, tables_dir)
                      .select("business_id", prepare.matched_cuisines(tokens, profile.cuisines).alias("m"))
-                     .where(F.size("m") == 0).select("business_id").distinct())
+                     .where(F.size("m") == 0).select("business_id"))
     reviews = tables.reviews(spark, tables_dir).where(F.col("text").isNotNull())
     untagged = reviews.join(untagged_rows, "business_id", "left_semi")
     return untagged.dropDuplicates(["review_id", "ingested_at"]).select("review_id", "ingested_at", "text")
@@ -236,27 +245,30 @@ def classifier_param_search(spark: SparkSession, tables_dir: str,
 
     Folds come from the review-id hash, so they are reproducible and keep all
     rows of one review in one fold. Returns one row per setting with its mean
-    accuracy; ``chosen`` marks the best (ties to the smaller settings).
+    accuracy; ``chosen`` marks the best (ties to the smaller settings). Text is
+    hashed once, and each fold's term weights are fitted once for all settings.
     """
-    train, _, _ = _train_test(spark, tables_dir)
+    train, _, profile = _train_test(spark, tables_dir)
     fold = (hashing.split_bucket(F.col("review_id"), seed=7, buckets=folds)).alias("fold")
     data = HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features).transform(
-        Tokenizer(inputCol="text", outputCol="words").transform(train.select("review_id", "text", "label", fold)))
-    estimator = classify.pipeline(num_features)
-    idf_lr = estimator.getStages()[2:]
-    inner = Pipeline(stages=idf_lr)
-    lr = idf_lr[1]
-    grid = ParamGridBuilder().addGrid(lr.regParam, list(reg_params)).addGrid(lr.maxIter, list(max_iters)).build()
-    cv = CrossValidator(estimator=inner, estimatorParamMaps=grid,
-                        evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
-                        foldCol="fold", numFolds=folds, parallelism=1)
-    narrowed = classify.narrowed_for_fit(data).persist()
+        Tokenizer(inputCol="text", outputCol="words").transform(train.select("review_id", "text", "label", fold))
+    ).select("tf", classify.declared_classes("label", _classes(profile)), "fold").persist()
+    idf, regression = classify.pipeline(num_features).getStages()[2:]
+    accuracy = MulticlassClassificationEvaluator(metricName="accuracy")
+    grid = [(reg_param, max_iter) for reg_param in reg_params for max_iter in max_iters]
+    found = {setting: [] for setting in grid}
     try:
-        fitted = cv.fit(narrowed)
+        for held_out in range(folds):
+            learned, judged = data.where(F.col("fold") != held_out), data.where(F.col("fold") == held_out)
+            weights = idf.fit(learned)
+            for reg_param, max_iter in grid:
+                model = regression.copy({regression.regParam: reg_param, regression.maxIter: max_iter}) \
+                    .fit(weights.transform(learned))
+                found[reg_param, max_iter].append(accuracy.evaluate(model.transform(weights.transform(judged))))
     finally:
-        narrowed.unpersist()
-    rows = [(float(pm[lr.regParam]), int(pm[lr.maxIter]), float(m))
-            for pm, m in zip(grid, fitted.avgMetrics)]
+        data.unpersist()
+    rows = [(float(reg_param), int(max_iter), sum(found[reg_param, max_iter]) / folds)
+            for reg_param, max_iter in grid]
     best = max(rows, key=lambda r: (r[2], -r[0], -r[1]))
     out = [(r[0], r[1], r[2], r == best) for r in rows]
     return spark.createDataFrame(out, "reg_param double, max_iter int, mean_accuracy double, chosen boolean")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
+from revlens.operators import classify
 from revlens.plans import classifier
 from tests.conftest import tables_dir
 
@@ -91,3 +92,11 @@ def test_hashed_features_sum_to_token_counts(spark):
     diff = feats.join(terms, ["review_id", "ingested_at"], "full_outer") \
         .where(F.col("slots").isNull() | F.col("tokens").isNull() | (F.col("slots") != F.col("tokens")))
     assert diff.count() == 0
+
+
+def test_classes_without_examples_keep_their_place(spark):
+    rows = spark.createDataFrame([("good pizza", 1), ("hot noodles", 3), ("fresh pizza", 1), ("noodles", 3)],
+                                 "text string, label int")
+    model = classify.fit(rows, classify.pipeline(num_features=64), classes=7)
+    probabilities = classify.probability_rows(model.transform(rows), "text")
+    assert {r["label_id"] for r in probabilities.collect()} == set(range(7))
