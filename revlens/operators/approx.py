@@ -1,46 +1,26 @@
-"""Approximate top words from bounded per-task summaries.
-
-Every task counts its own words per group and ships only its ``capacity``
-most frequent words with their local counts, plus the group's local word
-total. A word a task leaves out had a local count no larger than
-W_task / capacity, so the merged estimate (the sum of the reported local
-counts) undercounts the true count by at most W / capacity, where W is the
-group's total word count. The shuffle therefore carries at most ``capacity``
-rows per group and task, however large the vocabulary grows.
+"""Approximate top words from frequent-item sketches.
+
+Every task keeps one sketch of bounded size per group, and only sketches are
+shuffled, however large the vocabulary grows. With W words in a group, a sketch
+of M slots misses a count by at most 3.5 W / M.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.operators import words
 
-SUMMARY_SCHEMA = "cuisine string, polarity string, word string, n bigint"
-
-
-def _summarize(capacity: int):
-    def run(batches):
-        counts: dict[tuple, Counter] = defaultdict(Counter)
-        for pdf in batches:
-            grouped = pdf.groupby(["cuisine", "polarity", "word"], sort=False)["weight"].sum()
-            for (cuisine, pol, word), n in grouped.items():
-                counts[(cuisine, pol)][word] += int(n)
-        for (cuisine, pol), ctr in counts.items():
-            top = ctr.most_common(capacity)
-            yield pd.DataFrame({"cuisine": [cuisine] * len(top), "polarity": [pol] * len(top),
-                                "word": [w for w, _ in top], "n": [n for _, n in top]})
-    return run
-
 
 def approximate_counts(weighted_words: DataFrame, capacity: int = 2000) -> DataFrame:
-    """``(cuisine, polarity, word, n)`` estimates within W/capacity below the true counts."""
-    summaries = weighted_words.select("cuisine", "polarity", "word", "weight") \
-        .mapInPandas(_summarize(capacity), SUMMARY_SCHEMA)
-    return summaries.groupBy("cuisine", "polarity", "word").agg(F.sum("n").alias("n"))
+    """``(cuisine, polarity, word, n)``: frequent words, with counts within W/capacity of the true ones."""
+    # A sketch for this many items has at least 4 * capacity slots.
+    items = 3 * capacity
+    occurrences = weighted_words.select("cuisine", "polarity", "word", F.explode(F.sequence(F.lit(1), F.col("weight"))))
+    return (occurrences.groupBy("cuisine", "polarity")
+            .agg(F.expr(f"approx_top_k(word, {items}, {items})").alias("frequent"))
+            .select("cuisine", "polarity", F.inline("frequent").alias("word", "n")))
 
 
 def approximate_top_words(weighted_words: DataFrame, profile, capacity: int = 2000) -> DataFrame:

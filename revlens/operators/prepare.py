@@ -22,6 +22,8 @@ from revlens.sources.profiles import Cuisine, Profile
 
 JOIN_REVIEW_COLUMNS = ("review_id", "user_id", "stars", "date", "text", "ingested_at")
 JOIN_BUSINESS_COLUMNS = ("name", "categories")
+# Tasks that share the reviews of one business in a dealt join.
+SHARES = 32
 
 
 def review_business_join(reviews: DataFrame, businesses: DataFrame,
@@ -37,6 +39,18 @@ def review_business_join(reviews: DataFrame, businesses: DataFrame,
     return r.join(b, "business_id", "inner")
 
 
+def dealt_join(reviews: DataFrame, per_business: DataFrame) -> DataFrame:
+    """Inner join on ``business_id`` with each business's reviews dealt to SHARES tasks.
+
+    For joins that adaptive execution cannot split: those of streams, and those whose
+    other side is already grouped by business. That side, small next to the reviews,
+    is repeated for every share. Reviews need ``review_id`` and ``ingested_at``.
+    """
+    share = F.pmod(F.xxhash64("review_id", "ingested_at"), F.lit(SHARES)).cast("int")
+    repeated = per_business.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    return reviews.withColumn("_share", share).join(repeated, ["business_id", "_share"]).drop("_share")
+
+
 def category_tokens(categories: Column, stop_words) -> Column:
     """The category string as report tokens (no lower-casing); NULL stays NULL."""
     return text.report_words(categories, stop_words)

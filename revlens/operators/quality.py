@@ -1,14 +1,15 @@
 """Validation and de-duplication of the raw review feed and business directory.
 
 Rows of the feed are keyed by ``(review_id, ingested_at)``: two rows with the
-same key are exact re-deliveries, so de-duplication shuffles only the key
-hash, never the text. An edited review is a new version with a later
-``ingested_at``; the current state of a review is its newest version.
+same key are exact re-deliveries. An edited review is a new version with a later
+``ingested_at``; the current state of a review is its newest version. Few rows
+repeat, so combining rows before the shuffle would only sort all text once more:
+rows are shuffled by key once, and the first of each key stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from revlens.functions import dates, ratings
@@ -21,9 +22,19 @@ REVIEW_ID_PATTERN = r"^[A-Za-z0-9_-]{22}\z"
 REASONS = ("bad_review_id", "missing_business", "bad_stars", "bad_date", "missing_text")
 
 
+def first_rows(df: DataFrame, window: WindowSpec) -> DataFrame:
+    """The first row of each window partition, with one shuffle and one sort.
+
+    A running count does what ``row_number`` would, for which Spark plans another
+    sort before the shuffle.
+    """
+    place = F.count(F.lit(1)).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return df.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
 def distinct_versions(reviews: DataFrame) -> DataFrame:
     """One row per ``(review_id, ingested_at)``: exact re-deliveries collapse."""
-    return reviews.dropDuplicates(list(REVIEW_KEY))
+    return first_rows(reviews, Window.partitionBy(*REVIEW_KEY))
 
 
 def rejection_reason(df: DataFrame) -> Column:
@@ -62,12 +73,10 @@ def rejected_reviews(checked: DataFrame) -> DataFrame:
 def latest_versions(reviews: DataFrame) -> DataFrame:
     """The newest version of every review, all columns unchanged.
 
-    ``max`` over a struct led by ``ingested_at`` is an ordinary aggregate, so
-    Spark reduces each review's versions inside every task before shuffling.
+    Rows of one version that differ rank by their columns in order, the largest first.
     """
-    packed = F.struct(F.col("ingested_at").alias("_at"), *[F.col(c) for c in tables.REVIEW_COLUMNS])
-    newest = reviews.groupBy("review_id").agg(F.max(packed).alias("_v"))
-    return newest.select(*[F.col(f"_v.{c}").alias(c) for c in tables.REVIEW_COLUMNS])
+    newest_first = [F.col(c).desc() for c in ("ingested_at", *tables.REVIEW_COLUMNS)]
+    return first_rows(reviews.select(*tables.REVIEW_COLUMNS), Window.partitionBy("review_id").orderBy(*newest_first))
 
 
 def copies(reviews: DataFrame) -> DataFrame:

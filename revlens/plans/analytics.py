@@ -297,10 +297,10 @@ def keyword_near_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str, capacity: int = 2000) -> DataFrame:
-    """The flagship report from bounded per-task word summaries (see ``operators.approx``).
+    """The flagship report from bounded word sketches (see ``operators.approx``).
 
     Estimates are within W/capacity of the true counts (W the group's word
-    total); the shuffle carries at most ``capacity`` words per group and task.
+    total); the shuffle carries one sketch per group and task.
     """
     tagged, profile = _polar_words(spark, tables_dir)
     exploded = text.explode_report_words(tagged.select("polarity", "tags", "text"), "text",
@@ -316,16 +316,17 @@ def reviewer_rating_bias(spark: SparkSession, tables_dir: str, min_reviews: int
     of the reviewed businesses' largest listed rating, one term per review),
     ``bias`` = mean_rating - mean_listed. Authors with fewer than
     ``min_reviews`` such reviews, or a NULL author, are left out. The directory
-    is reduced to one rating per business before the join, and authors are
-    aggregated with partial sums, so a prolific author costs one row per task.
+    is reduced to one rating per business before the join, which deals out the
+    reviews of busy businesses. Authors are aggregated with partial sums, so a
+    prolific author costs one row per task.
     """
     stars = ratings.parse_stars(F.col("stars"))
     rows = (tables.reviews(spark, tables_dir).dropDuplicates(["review_id", "ingested_at"])
-            .select("user_id", "business_id", stars.alias("stars"))
+            .select("user_id", "business_id", "review_id", "ingested_at", stars.alias("stars"))
             .where(F.col("user_id").isNotNull() & ratings.in_scale(F.col("stars"))))
     listed = (tables.businesses(spark, tables_dir).groupBy("business_id")
               .agg(F.max("stars").alias("listed")).where(F.col("listed").isNotNull()))
-    per_user = rows.join(listed, "business_id").groupBy("user_id").agg(
+    per_user = prepare.dealt_join(rows, listed).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("mean_rating"),
         F.avg("listed").alias("mean_listed"))
     return per_user.where(F.col("reviews") >= min_reviews).select(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions import dates
 from revlens.operators import quality
+from revlens.session import new_work_dir
 from revlens.sources import tables
 from revlens.streaming import storage
 
@@ -74,6 +75,20 @@ def run_business_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> N
     _add_new(spark, conflicts, f"{out_dir}/business_quarantine", ["business_id"])
 
 
+def published_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the feed into a fresh folder (typed table and quarantine); returns the typed table."""
+    out_dir = new_work_dir(spark, "review-ingest")
+    run_review_ingest(spark, tables_dir, out_dir)
+    return spark.read.parquet(f"{out_dir}/reviews")
+
+
+def published_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the directory into a fresh folder (clean table and quarantine); returns the clean table."""
+    out_dir = new_work_dir(spark, "business-ingest")
+    run_business_ingest(spark, tables_dir, out_dir)
+    return spark.read.parquet(f"{out_dir}/businesses")
+
+
 def latest_review_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest delivered version of every review_id, as an upsert would leave it."""
     return quality.latest_versions(tables.reviews(spark, tables_dir))

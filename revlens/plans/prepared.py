@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions import ratings, text
 from revlens.operators import explore, joined_profiles, prepare
+from revlens.session import new_work_dir
 from revlens.sources import profiles, tables
 
 
@@ -36,6 +37,11 @@ def run_rated_reviews(spark: SparkSession, tables_dir: str, out_dir: str) -> Dat
     return spark.read.parquet(out_dir)
 
 
+def published_rated_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The prepared table, written to a fresh folder and read back."""
+    return run_rated_reviews(spark, tables_dir, new_work_dir(spark, "rated-reviews"))
+
+
 def parse_star_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every review row's raw rating and its lenient integer parse."""
     return _reviews(spark, tables_dir).select(

@@ -53,16 +53,21 @@ def report_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_joined_rows(spark: SparkSession, tables_dir: str, rows: int = SAMPLE_ROWS) -> DataFrame:
     """The first ``rows`` joined rows by review_id, ingested_at, then categories (NULL first).
 
-    Planned as a top-n: each task keeps its own first ``rows`` and one task
-    merges those, so the cost does not grow with the feed beyond the scan.
+    The rows are chosen by these columns alone, as a top-n. Only then are their
+    texts read, so no text is shuffled but that of the chosen rows, which number
+    at most ``rows`` and are broadcast to the scan.
     """
     reviews, businesses = _inputs(spark, tables_dir)
-    joined = prepare.review_business_join(reviews, businesses,
-                                          ("review_id", "stars", "text", "ingested_at"),
-                                          ("categories",))
-    order = [F.col("review_id").asc(), F.col("ingested_at").asc(),
-             F.col("categories").asc_nulls_first()]
-    return joined.orderBy(*order).limit(rows)
+    key = ["review_id", "ingested_at"]
+    order = [F.col("review_id").asc(), F.col("ingested_at").asc(), F.col("categories").asc_nulls_first()]
+    chosen = (prepare.review_business_join(reviews, businesses, key, ("categories",))
+              .orderBy(*order).limit(rows)
+              .groupBy("business_id", *key, "categories").agg(F.count(F.lit(1)).alias("_copies")))
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"c.{c}")) for c in ("business_id", *key)]
+    return (reviews.alias("r").join(F.broadcast(chosen).alias("c"), same)
+            .select("r.business_id", "r.review_id", "r.stars", "r.text", "r.ingested_at", "c.categories", "c._copies")
+            .dropDuplicates(["business_id", *key, "categories"])
+            .withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copies"))
 
 
 def sample_top_words(spark: SparkSession, tables_dir: str, rows: int = SAMPLE_ROWS) -> DataFrame:
@@ -80,12 +85,8 @@ def run_sample_report(spark: SparkSession, tables_dir: str, out_dir: str) -> Dat
     the same first joined rows the report reads.
     """
     profile = profiles.load_profile(spark, tables_dir, profiles.SAMPLE)
-    reviews, businesses = _inputs(spark, tables_dir)
-    first = prepare.review_business_join(reviews, businesses,
-                                         ("review_id", "stars", "text", "ingested_at"), ("categories",))
-    order = [F.col("review_id").asc(), F.col("ingested_at").asc(), F.col("categories").asc_nulls_first()]
     rows_path = f"{out_dir}/_rows"
-    first.orderBy(*order).limit(SAMPLE_ROWS).write.mode("errorifexists").parquet(rows_path)
+    sample_joined_rows(spark, tables_dir).write.mode("errorifexists").parquet(rows_path)
     rows = spark.read.parquet(rows_path)
     top = words.top_words(words.joined_word_counts(rows, profile), profile)
     sinks.write_table(top, f"{out_dir}/top_words")
@@ -100,6 +101,11 @@ def run_sample_report(spark: SparkSession, tables_dir: str, out_dir: str) -> Dat
     return published
 
 
+def published_sample_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sample report's top words, published with its side outputs in a fresh folder."""
+    return run_sample_report(spark, tables_dir, new_work_dir(spark, "sample-report"))
+
+
 def sample_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sample report as its 24 numbered text lines, in the sample profile's cuisine order."""
     profile = profiles.load_profile(spark, tables_dir, profiles.SAMPLE)
@@ -131,6 +137,15 @@ def run_full_report(spark: SparkSession, tables_dir: str, out_dir: str) -> DataF
     return published
 
 
+def published_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship report's lines, written as one text folder in order and as a numbered table."""
+    out_dir = new_work_dir(spark, "report-lines")
+    sinks.write_table(full_report_lines(spark, tables_dir), f"{out_dir}/numbered")
+    lines = spark.read.parquet(f"{out_dir}/numbered")
+    sinks.write_text_lines(lines, f"{out_dir}/report", order_by="line_no")
+    return lines
+
+
 def write_word_counts(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Save every cuisine and polarity word-count set as ``('word', n)`` text lines.
 

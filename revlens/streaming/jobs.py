@@ -105,8 +105,8 @@ def run_top_words(spark: SparkSession, stream: DataFrame, businesses: DataFrame,
                   out_dir: str, checkpoint: str) -> None:
     """Keep word counts in streaming state and publish the complete report after each batch."""
     tags = prepare.business_tags(businesses, profile)
-    polar = prepare.polar_reviews(distinct_stream(stream))
-    tagged = polar.join(tags, "business_id").select("polarity", "tags", "text")
+    polar = prepare.polar_reviews(distinct_stream(stream), "review_id", "ingested_at")
+    tagged = prepare.dealt_join(polar, tags).select("polarity", "tags", "text")
     exploded = prepare.explode_tags(text.explode_report_words(tagged, "text", profile.stop_words))
     counts = exploded.groupBy("cuisine", "polarity", "word").agg(F.sum("weight").alias("n"))
 
@@ -126,11 +126,11 @@ def run_daily_polarity_counts(spark: SparkSession, stream: DataFrame, businesses
     """Joined reviews per day of writing, cuisine and polarity; late reviews still count."""
     weights = prepare.business_cuisine_weights(businesses, profile)
     rows = distinct_stream(stream).select(
-        "business_id",
+        "business_id", "review_id", "ingested_at",
         ratings.polarity(ratings.parse_stars(F.col("stars"))).alias("polarity"),
         dates.utc_day(dates.parse_written_at(F.col("date"))).alias("day"))
     rows = rows.where(F.col("polarity").isNotNull() & F.col("day").isNotNull())
-    counts = (rows.join(weights, "business_id")
+    counts = (prepare.dealt_join(rows, weights)
               .groupBy("day", "cuisine", "polarity").agg(F.sum("weight").alias("n")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -152,7 +152,7 @@ def run_windowed_word_counts(spark: SparkSession, stream: DataFrame, businesses:
             .where(F.col("written_at").isNotNull() & F.col("business_id").isNotNull())
             .withWatermark("written_at", lateness)
             .dropDuplicatesWithinWatermark(["review_id", "ingested_at"]))
-    tagged = rows.join(tags, "business_id").select("written_at", "tags", "text")
+    tagged = prepare.dealt_join(rows, tags).select("written_at", "tags", "text")
     exploded = prepare.explode_tags(text.explode_report_words(tagged, "text", profile.stop_words))
     counts = (exploded.groupBy(F.window("written_at", "1 hour").alias("window"), "cuisine", "word")
               .agg(F.sum("weight").alias("n"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from revlens.plans import classifier, reports
+from revlens.plans import analytics, classifier, feed, reports
 from tests.conftest import tables_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -30,3 +30,21 @@ def test_flagship_plan(spark):
 def test_hashed_features_stay_in_the_jvm(spark):
     plan = _plan(classifier.hashed_term_features(spark, tables_dir("sf0.001")))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_reviews_are_sorted_once_to_drop_repeats(spark):
+    for query in (feed.ingest_reviews, feed.latest_review_versions):
+        plan = _plan(query(spark, tables_dir("sf0.001")))
+        assert plan.count("Sort [") == 1 and plan.count("Exchange hashpartitioning") == 1
+        assert "SortAggregate" not in plan
+
+
+def test_sample_rows_are_chosen_without_their_text(spark):
+    plan = _plan(reports.sample_joined_rows(spark, tables_dir("sf0.001")))
+    chosen = next(line for line in plan.split("\n") if "TakeOrderedAndProject" in line)
+    assert "text" not in chosen
+
+
+def test_approximate_counts_stay_in_the_jvm(spark):
+    plan = _plan(analytics.approx_top_words(spark, tables_dir("sf0.001")))
+    assert not any(node in plan for node in PYTHON_NODES)
