@@ -45,6 +45,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str,
             to = max(at + 1, int(np.searchsorted(ends, before + most, side="right")))
             yield batch.slice(at, to - at)
             at = to
+        # Workers are used again, so what one batch needed would stay with them.
+        pa.default_memory_pool().release_unused()
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

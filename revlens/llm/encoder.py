@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 
-from revlens.llm.batches import ranges, texts_of
+from revlens.llm.batches import ranges, slices, texts_of
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: The split pattern published with the vocabulary.
@@ -28,6 +28,8 @@ UNSAFE_CUT = rf"{WHITE} (?:{WHITE}|$)"
 UNSAFE_WORD = rf"^(?:{WHITE}|$)"
 #: Words whose ids are remembered, at most.
 KNOWN_WORDS = 500_000
+#: Text bytes whose words are looked up at a time; this takes many times the memory of the ids.
+STEP_BYTES = 2 << 20
 
 
 def tokenizer_folder(folder: str | None = None) -> str:
@@ -75,9 +77,15 @@ class ColumnEncoder:
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text's ids begin (one entry more)."""
-        texts = texts_of(column)
-        if len(texts) == 0:
-            return np.zeros(0, np.uint16), np.zeros(1, np.int64)
+        texts = pa.RecordBatch.from_arrays([texts_of(column)], names=["text"])
+        ids, lengths = [np.zeros(0, np.uint16)], [np.zeros(1, np.int64)]
+        for part in slices([texts], "text", STEP_BYTES):
+            found, begins = self._encoded(part.column("text"))
+            ids.append(found)
+            lengths.append(np.diff(begins))
+        return np.concatenate(ids), np.cumsum(np.concatenate(lengths))
+
+    def _encoded(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         # Texts with unusual white space are encoded whole, in place of their first word.
         whole = pc.match_substring_regex(texts, UNSAFE_CUT)
         parts = pc.split_pattern(pc.if_else(whole, "", texts), " ")
