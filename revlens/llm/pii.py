@@ -38,12 +38,14 @@ SURNAMES = {
 #: Characters that stand for each other in surrogates.
 ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
              "абвгдежзийклмнопрстуфхцчшщъыьэюя", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ", "àâçèéêëîïôùûüäößñíóúá"]
-HEX = ["0123456789abcdef"]
+HEX = ["0123456789abcdef", "0123456789ABCDEF"]
 AREA = ["01", "23456789"]
 
+#: The name of a secret may be part of a longer one, as in DB_PASSWORD, access_token or secretKey.
 PATTERNS = re.compile(r"""
     (?P<email>[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})
-  | \b(?:token|password|passwd|secret|api[_-]?key)\b["']?\s*[=:]\s*["']?(?P<secret>[\w+/-]{12,})
+  | (?=[APSTapst])(?i:token|password|passwd|secret|api[_-]?key)(?:(?:[\d_-]|(?<=[a-z])[A-Z])[\w-]*)?
+    ["']?\s*[=:]\s*["']?(?P<secret>[\w+/-]{12,})
   | \b(?P<access_key>(?:AKIA|ASIA)[0-9A-Z]{16})\b
   | (?<![\d.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d))(?!\.?\d)
   | (?<!\w)(?P<national_id>\d{3}-\d{2}-\d{4})(?![\w-])
@@ -52,7 +54,7 @@ PATTERNS = re.compile(r"""
   | (?<![\w.])(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}
                        |\(\d{3}\)[ ]?\d{3}[.-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?![\w-])
 """, re.VERBOSE)
-MARKS = re.compile(r"[@\d]|(?:token|password|passwd|secret|api[_-]?key)\b")
+MARKS = re.compile(r"[@\d]|(?i:token|password|passwd|secret|api[_-]?key)")
 ALL_NAMES = {name: (kind, names) for kind, names in [*GIVEN_NAMES.items(), *SURNAMES.items()] for name in names}
 NAMES = re.compile(rf"\b(?:{'|'.join(ALL_NAMES)})\b")
 #: Given names that are followed by a surname, or a surname after a title, mark a person.
@@ -156,8 +158,10 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
         out = same_format(text, key, ALPHABETS, lambda i: i <= area)
         place = head[(head.index(text[area]) + keyed(key, out[area + 1:]) % len(head)) % len(head)]
         return out[:area] + place + out[area + 1:]
-    if kind == "secret" and re.fullmatch(r"[0-9a-f]+", text):
-        return same_format(text, key, HEX)
+    if kind == "secret":
+        for digits in HEX:
+            if set(text) <= set(digits):
+                return same_format(text, key, [digits])
     if kind in ("access_key", "iban"):
         return same_format(text, key, ALPHABETS, lambda i: i < (4 if kind == "access_key" else 2))
     return same_format(text, key, ALPHABETS)
