@@ -194,7 +194,7 @@ def replaced(text: str, key: bytes, known: dict[tuple[str, str], str]) -> tuple[
 
     if MARKS.search(text):
         text = PATTERNS.sub(exchange, text)
-    if not ALL_NAMES.keys().isdisjoint(re.split(r"\W+", text) if len(text) < 200 else text.split()):
+    if not ALL_NAMES.keys().isdisjoint(re.split(r"\W+", text)):
         text = PERSON.sub(rename, text)
     return text, found
 
