@@ -4,8 +4,8 @@ Every surrogate comes from a keyed permutation of all values with the same
 format. So the same person or account gets the same surrogate in every document,
 two different values never share one, and no value is its own surrogate, without
 any table of what was seen. Letters stay letters of the same script and case,
-digits digits; punctuation, country codes and top-level domains stay. Names are
-exchanged within the names of their gender and script.
+digits digits; punctuation, country codes and top-level domains stay. Common names
+are exchanged within the names of their gender and script.
 """
 
 from __future__ import annotations
@@ -56,14 +56,30 @@ PATTERNS = re.compile(r"""
 """, re.VERBOSE)
 MARKS = re.compile(r"[@\d]|(?i:token|password|passwd|secret|api[_-]?key)")
 ALL_NAMES = {name: (kind, names) for kind, names in [*GIVEN_NAMES.items(), *SURNAMES.items()] for name in names}
-NAMES = re.compile(rf"\b(?:{'|'.join(ALL_NAMES)})\b")
-#: Given names that are followed by a surname, or a surname after a title, mark a person.
+TITLES = ["Mr", "Mrs", "Ms", "Dr", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora"]
+#: Capitals of the Latin, Greek and Cyrillic scripts.
+CAPITALS = "".join(char for char in map(chr, [*range(0x530), *range(0x1E00, 0x1F00)]) if char.isupper())
+#: Capitalised words that end a name instead of belonging to it.
+NO_NAMES = frozenset(
+    "The An And Or But Nor In On At Of For To From With By As If So Then Than When Where Who Which What How Why Is Are "
+    "Was Were Has Had Have Will Would Can Could Should Did Does Not He She It They We You His Her Their My Our Your "
+    "This That These Those There Here After Before Phone Tel Email Mail Fax Address Date Card Account Password Token "
+    "Und Oder Der Die Das Ist Et Ou Le La Les Est El Los Las Y Es И Или Но В На С Он Она Это".split())
+PARTICLES = r"(?:(?i:van|von|der|den|de|del|la|le|di|da|dos|du|zu|bin|ibn) |(?i:al|el)-|[dl]['’])*"
+WORD = rf"(?:[{CAPITALS}]['’])?[{CAPITALS}][^\W\d_]+"
+NAME = rf"{WORD}(?:-{WORD})*"
+INITIALS = rf"(?:[{CAPITALS}]\.[ ]?)*"
+FURTHER = rf"(?: {INITIALS}{PARTICLES}(?!(?:{'|'.join(NO_NAMES)})\b){NAME})"
+#: A given name that is followed by more capitalised words, or such words after a title, mark a person.
 PERSON = re.compile(
-    rf"\b(?:(?:Mr|Mrs|Ms|Dr|Herr|Frau|Monsieur|Madame|Señor|Señora)\.? )?"
-    rf"(?:(?:{'|'.join(n for names in GIVEN_NAMES.values() for n in names)}) )+"
-    rf"(?:{'|'.join(n for names in SURNAMES.values() for n in names)})\b"
-    rf"|\b(?:Mr|Mrs|Ms|Dr|Herr|Frau|Monsieur|Madame|Señor|Señora)\.? "
-    rf"(?:{'|'.join(n for names in SURNAMES.values() for n in names)})\b")
+    rf"\b(?:(?:{'|'.join(TITLES)})\.? {INITIALS}{PARTICLES}{NAME}{FURTHER}*"
+    rf"|(?:{'|'.join(n for names in GIVEN_NAMES.values() for n in names)})(?:-{NAME})?{FURTHER}+)")
+PERSON_MARKS = frozenset([*TITLES, *(name for names in GIVEN_NAMES.values() for name in names)])
+#: The parts of names that are exchanged, each on its own.
+NAME_PART = re.compile(rf"(?<![^\W_])[{CAPITALS}][^\W\d_]*(?![^\W_])")
+#: Letters of names beyond those of other surrogates.
+NAME_LETTERS = [*ALPHABETS, "ÀÂÇÈÉÊËÎÏÔÙÛÜÄÖÑÍÓÚÁ", "ąćęłńśźżčďěňřšťůžőűğışø", "ĄĆĘŁŃŚŹŻČĎĚŇŘŠŤŮŽŐŰĞİŞØ",
+                "αβγδεζηθικλμνξοπρστυφχψωάέήίόύώς", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩΆΈΉΊΌΎΏ", "ёіїєґўђјљњћџ", "ЁІЇЄҐЎЂЈЉЊЋЏ"]
 
 
 def keyed(key: bytes, *parts: object) -> int:
@@ -168,11 +184,43 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
 
 
 def name_surrogate(name: str, key: bytes) -> str:
-    """Another name of the same gender and script, or another surname of the same script."""
+    """Another name of the same gender and script, or another surname of the same script.
+
+    Names that no list holds get other letters of the same script and case.
+    """
+    if name not in ALL_NAMES:
+        own = blake2b(b"name", key=key, digest_size=32).digest()
+        name = same_format(name, own, NAME_LETTERS)
+        # Listed names are the surrogates of listed ones only.
+        while name in ALL_NAMES:
+            name = same_format(name, own, NAME_LETTERS)
+        return name
     kind, names = ALL_NAMES[name]
     return names[successor(names.index(name), len(names), blake2b(kind.encode(), key=key, digest_size=32).digest())]
 
 
+def renamed(text: str, key: bytes) -> tuple[str, int]:
+    """The text with other names for its persons, also where a part of a name stands alone, and their number."""
+    persons = [match.span() for match in PERSON.finditer(text)]
+    known = {part for start, end in persons for part in NAME_PART.findall(text, start, end)
+             if len(part) > 1} - NO_NAMES - set(TITLES)
+    found, at, out = len(persons), 0, []
+
+    def mention(match: re.Match) -> str:
+        nonlocal found
+        if match[0] not in known:
+            return match[0]
+        found += 1
+        return name_surrogate(match[0], key)
+
+    for start, end in [*persons, (len(text), len(text))] if persons else []:
+        out.append(NAME_PART.sub(mention, text[at:start]))
+        out.append(NAME_PART.sub(lambda part: part[0] if part[0] in TITLES else name_surrogate(part[0], key),
+                                 text[start:end]))
+        at = end
+    return "".join(out) if persons else text, found
+
+
 def replaced(text: str, key: bytes, known: dict[tuple[str, str], str]) -> tuple[str, int]:
     """The text with surrogates, and how many entities were replaced."""
     found = 0
@@ -187,15 +235,11 @@ def replaced(text: str, key: bytes, known: dict[tuple[str, str], str]) -> tuple[
         start = match.start(kind) - match.start()
         return match[0][:start] + known[kind, value] + match[0][start + len(value):]
 
-    def rename(match: re.Match) -> str:
-        nonlocal found
-        found += 1
-        return NAMES.sub(lambda name: name_surrogate(name[0], key), match[0])
-
     if MARKS.search(text):
         text = PATTERNS.sub(exchange, text)
-    if not ALL_NAMES.keys().isdisjoint(re.split(r"\W+", text)):
-        text = PERSON.sub(rename, text)
+    if not PERSON_MARKS.isdisjoint(re.split(r"\W+", text)):
+        text, persons = renamed(text, key)
+        found += persons
     return text, found
 
 
@@ -204,8 +248,9 @@ def with_surrogates(documents: DataFrame, key: str, column: str = "text",
     """Replace personal data in a text column; all other columns and all rows stay.
 
     E-mail and IP addresses, phone, card, bank and national numbers, passwords and
-    keys, and full names from the lists above are replaced. Texts without them stay as
-    they are, null texts null. ``count`` names a new column with the number of
+    keys, and persons are replaced. A person is a title or a listed given name with the
+    capitalised words after it; their names are then replaced in the whole text. Texts
+    without all these stay as they are, null texts null. ``count`` names a new column with the number of
     replaced entities. The key decides the surrogates; keep it secret.
     """
     if count in documents.columns:
