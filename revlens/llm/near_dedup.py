@@ -30,9 +30,12 @@ SKETCH_VALUES = 64
 SIMILAR_PERCENT = 80
 #: Standard errors of a sketch by which estimates may miss the true similarity.
 SLACK = 4
-#: Values that only one of two similar documents can have, of both their sketches together.
-UNSHARED = 2 * SKETCH_VALUES * (100 - SIMILAR_PERCENT) / (100 + SIMILAR_PERCENT)
-UNSHARED += SLACK * (UNSHARED * 2 * SIMILAR_PERCENT / (100 + SIMILAR_PERCENT)) ** 0.5
+#: The least share of their sketches' union that two similar documents have in common.
+LEAST_COMMON = SIMILAR_PERCENT / 100
+LEAST_COMMON -= SLACK * (LEAST_COMMON * (1 - LEAST_COMMON) / SKETCH_VALUES) ** 0.5
+#: So each of their sketches holds at most this share of values that the other one lacks. That includes
+#: values beyond the other sketch's reach, which a text has that is contained in a longer one.
+UNSHARED = 2 * SKETCH_VALUES * (1 - LEAST_COMMON)
 GAP = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
@@ -150,12 +153,10 @@ def similar(size_a: Column, size_b: Column, shared: Column) -> Column:
 
 def verified(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sketches' union and then whose full sets are similar enough."""
-    least = SIMILAR_PERCENT / 100
-    least -= SLACK * (least * (1 - least) / SKETCH_VALUES) ** 0.5
     one, other = (sketches.select(F.col("id").alias(side), F.col("sketch").alias(f"sketch_{side}")) for side in "ab")
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH_VALUES)
     both = F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), union)
-    likely = pairs.join(one, "a").join(other, "b").where(F.size(both) >= least * F.size(union)).select("a", "b")
+    likely = pairs.join(one, "a").join(other, "b").where(F.size(both) >= LEAST_COMMON * F.size(union)).select("a", "b")
     return overlaps(likely, sets).where(similar(F.col("size_a"), F.col("size_b"), F.col("shared"))).select("a", "b")
 
 
