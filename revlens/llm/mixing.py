@@ -18,10 +18,6 @@ from pyspark.sql import functions as F
 from revlens.llm.batches import saved, slices
 from revlens.llm.encoder import column_encoder, tokenizer_folder
 
-#: Categories with a smaller share of tokens are raked together; so a column has at most
-#: 1 / SMALLEST_SHARE categories of its own.
-SMALLEST_SHARE = 0.002
-REST = "(rest)"
 #: Share of all tokens that a mix keeps.
 KEPT_SHARE = 0.6
 
@@ -95,19 +91,14 @@ def mixing_rates(counted: DataFrame, targets: Mapping[str, float | Mapping[str,
     ``targets`` maps each column to shares by category, or to an exponent that
     tempers the corpus's own shares. Categories that a mapping leaves out get
     nothing; targets of absent categories are spread over the others. About ``share``
-    of all tokens stays; combinations too rare for their weight stay whole. Columns keep
-    only categories above ``SMALLEST_SHARE``, which bounds what the driver holds.
+    of all tokens stays; combinations too rare for their weight stay whole. Every category
+    has its own target, however rare it is, so the driver holds one row per combination.
     """
     columns = list(targets)
     spark = counted.sparkSession
     total = counted.agg(F.sum("tokens")).first()[0] or 0
-    grouped = counted
-    for column in columns:
-        large = [row[0] for row in counted.groupBy(F.coalesce(F.col(column).cast("string"), F.lit("")).alias("c"))
-                 .agg(F.sum("tokens").alias("n")).where(F.col("n") >= SMALLEST_SHARE * total).collect()]
-        own = F.coalesce(F.col(column).cast("string"), F.lit(""))
-        grouped = grouped.withColumn(column, F.when(own.isin(large), own).otherwise(REST))
-    cells = grouped.groupBy(*columns).agg(F.sum("tokens").alias("tokens")).orderBy(*columns).collect()
+    keys = [F.coalesce(F.col(column).cast("string"), F.lit("")).alias(column) for column in columns]
+    cells = counted.groupBy(*keys).agg(F.sum("tokens").alias("tokens")).orderBy(*columns).collect()
     schema = ", ".join(f"`{column}` string" for column in columns) + ", weight double, probability double"
     if not total:
         return spark.createDataFrame([(*row[:-1], 0.0, 1.0) for row in cells], schema)
@@ -135,14 +126,11 @@ def mixing_rates(counted: DataFrame, targets: Mapping[str, float | Mapping[str,
 def with_mixing(documents: DataFrame, rates: DataFrame, seed: int = 29) -> DataFrame:
     """Add weight, probability and kept (the sample's decision) to documents.
 
-    Rows are matched on the columns of ``rates``; a category it does not name counts
-    with the rest. Equal doc_id are kept or dropped together. All rows stay.
+    Rows are matched on the columns of ``rates``; combinations that it does not hold
+    stay, without a weight. Equal doc_id are kept or dropped together. All rows stay.
     """
     columns = [column for column in rates.columns if column not in ("weight", "probability")]
-    known = {column: [row[0] for row in rates.select(column).distinct().collect()] for column in columns}
-    keys = {column: F.coalesce(documents[column].cast("string"), F.lit("")) for column in columns}
-    match = [F.when(keys[column].isin(known[column]), keys[column]).otherwise(REST) == rates[column]
-             for column in columns]
+    match = [F.coalesce(documents[column].cast("string"), F.lit("")) == rates[column] for column in columns]
     draw = F.pmod(F.xxhash64(documents["doc_id"], F.lit(seed)), F.lit(2**53)) / float(2**53)
     return (documents.join(F.broadcast(rates), match, "left")
             .select(*(documents[column] for column in documents.columns), rates["weight"], rates["probability"],
