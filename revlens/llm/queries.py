@@ -16,12 +16,15 @@ from revlens.llm.quality_rules import judged_documents
 from revlens.llm.repeated_bytes import without_repeats
 from revlens.llm.token_counts import section_tokens
 from revlens.llm.toxicity import fit_toxicity, with_toxicity
+from revlens.llm.url_rules import ALLOW, BLOCK, USELESS_PAGES, judged_urls, pattern_rules, place_rules
 
 #: Shares between the corpus's own and equal ones, for each column that is mixed.
 MIX = {"source": 0.7, "lang": 0.7, "topic": 0.7}
 #: Surrogates of published samples; a data team sets its own secret.
 SAMPLE_KEY = "surrogates of the sample tables"
 TOXIC_FROM = 0.7
+#: Parts of the web that the page collection takes in or leaves out.
+PLACES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK}
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -84,3 +87,9 @@ def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return without_repeats(table(spark, tables_dir, "documents")).select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the collection takes in each page, by its address."""
+    rules = place_rules(spark, PLACES).unionByName(pattern_rules(spark, USELESS_PAGES))
+    return judged_urls(table(spark, tables_dir, "pages"), rules)
