@@ -14,6 +14,7 @@ from revlens.llm.packing import pack_documents
 from revlens.llm.pii import with_surrogates
 from revlens.llm.quality_rules import judged_documents
 from revlens.llm.repeated_bytes import without_repeats
+from revlens.llm.source_audit import source_audit
 from revlens.llm.token_counts import section_tokens
 from revlens.llm.toxicity import fit_toxicity, with_toxicity
 from revlens.llm.url_rules import ALLOW, BLOCK, USELESS_PAGES, judged_urls, pattern_rules, place_rules
@@ -93,3 +94,8 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the collection takes in each page, by its address."""
     rules = place_rules(spark, PLACES).unionByName(pattern_rules(spark, USELESS_PAGES))
     return judged_urls(table(spark, tables_dir, "pages"), rules)
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each source's vocabulary differs from other sources and from its language."""
+    return source_audit(table(spark, tables_dir, "documents"))
