@@ -16,9 +16,10 @@ import argparse
 import inspect
 import sys
 
-from revlens.plans import analytics, classifier, feed, prepared, reports, streams
+from revlens.plans import (analytics, classifier, exports, feed, history, prepared, reports, rivals, spam,
+                           streams, trends)
 
-MODULES = (reports, prepared, analytics, feed, classifier, streams)
+MODULES = (reports, exports, history, prepared, analytics, trends, rivals, feed, spam, classifier, streams)
 
 
 def publishers() -> dict:

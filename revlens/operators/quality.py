@@ -79,6 +79,28 @@ def latest_versions(reviews: DataFrame) -> DataFrame:
     return first_rows(reviews.select(*tables.REVIEW_COLUMNS), Window.partitionBy("review_id").orderBy(*newest_first))
 
 
+def newest(reviews: DataFrame, *columns: str) -> DataFrame:
+    """``review_id`` and the named columns of the newest version of every review.
+
+    Unlike ``latest_versions`` it reads no other columns, so jobs that need no text shuffle none.
+    """
+    newest_first = [F.col(c).desc() for c in ("ingested_at", *columns)]
+    rows = first_rows(reviews.select("review_id", "ingested_at", *columns),
+                      Window.partitionBy("review_id").orderBy(*newest_first))
+    return rows.drop("ingested_at")
+
+
+def distinct_listings(businesses: DataFrame) -> DataFrame:
+    """Different directory rows, with ``listings``: how many of them their business has."""
+    return businesses.dropDuplicates().withColumn(
+        "listings", F.count(F.lit(1)).over(Window.partitionBy("business_id")))
+
+
+def clean_businesses(businesses: DataFrame) -> DataFrame:
+    """The directory rows of all businesses whose rows agree, one each, as they were exported."""
+    return distinct_listings(businesses).where("listings = 1").drop("listings")
+
+
 def copies(reviews: DataFrame) -> DataFrame:
     """``(review_id, ingested_at, copies)`` for rows delivered more than once."""
     counted = reviews.groupBy(*REVIEW_KEY).agg(F.count(F.lit(1)).alias("copies"))

@@ -45,10 +45,14 @@ def cuisine_word_counts(reviews: DataFrame, businesses: DataFrame, profile: Prof
     Reviews are tagged through the compact per-business tag table, tokenized
     after the join, and counted with the directory multiplicity as weight.
     """
-    tagged = prepare.tagged_polar_reviews(reviews, businesses, profile).select("polarity", "tags", "text")
-    words = text.explode_report_words(tagged, "text", profile.stop_words)
+    return tagged_word_counts(prepare.tagged_polar_reviews(reviews, businesses, profile), profile)
+
+
+def tagged_word_counts(tagged: DataFrame, profile: Profile, *extra: str) -> DataFrame:
+    """``(*extra, cuisine, polarity, word, n)`` from tagged reviews, by the ``extra`` columns too."""
+    words = text.explode_report_words(tagged.select(*extra, "polarity", "tags", "text"), "text", profile.stop_words)
     per_cuisine = prepare.explode_tags(words)
-    return per_cuisine.groupBy("cuisine", "polarity", "word").agg(F.sum("weight").alias("n"))
+    return per_cuisine.groupBy(*extra, "cuisine", "polarity", "word").agg(F.sum("weight").alias("n"))
 
 
 def joined_word_counts(joined: DataFrame, profile: Profile) -> DataFrame:

@@ -52,16 +52,14 @@ def business_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _directory(spark: SparkSession, tables_dir: str):
-    rows = tables.businesses(spark, tables_dir).dropDuplicates()
-    w_count = rows.groupBy("business_id").agg(F.count(F.lit(1)).alias("_rows"))
-    single = rows.join(w_count.where(F.col("_rows") == 1).select("business_id"), "business_id", "left_semi")
+    rows = quality.distinct_listings(tables.businesses(spark, tables_dir))
+    single = rows.where("listings = 1")
     clean = single.select(
         "business_id", "name", "neighborhood", "address", "city", "state", "postal_code",
         quality.nan_to_null("latitude"), quality.nan_to_null("longitude"),
         "stars", F.col("review_count").cast("bigint"), F.col("is_open").cast("int"),
         quality.category_list(F.col("categories")).alias("categories"))
-    conflicts = (w_count.where(F.col("_rows") > 1)
-                 .select("business_id", F.lit("conflicting_rows").alias("reason")))
+    conflicts = rows.where("listings > 1").select("business_id", F.lit("conflicting_rows").alias("reason")).distinct()
     return clean, conflicts
 
 

@@ -11,6 +11,7 @@ converted to Parquet once).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 # The parser returns this for an unquoted empty field, which then reads as NULL,
@@ -30,5 +31,10 @@ def read_reviews_csv(spark: SparkSession, path: str, multi_line: bool = True) ->
 
 
 def read_businesses_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """The business export with column types inferred from the values (one extra pass)."""
-    return _reader(spark, multi_line).option("inferSchema", True).csv(path)
+    """The business export with column types inferred from the values (one extra pass).
+
+    ``business_id`` stays text, so that ids keep their leading zeros.
+    """
+    inferred = _reader(spark, multi_line).option("inferSchema", True).csv(path).schema
+    fields = [StructField(f.name, StringType()) if f.name == "business_id" else f for f in inferred]
+    return _reader(spark, multi_line).schema(StructType(fields)).csv(path)

@@ -45,20 +45,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return csv.read_businesses_csv(spark, export) if export else spark.read.parquet(table_path(tables_dir, name))
 
 
-def reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reviews(spark: SparkSession, tables_dir: str, name: str = "reviews") -> DataFrame:
     """The review feed as delivered: raw string ratings and dates, repeats included.
 
     In a CSV export ``ingested_at`` is in UTC; columns that it lacks are NULL.
     """
-    export = csv_path(spark, tables_dir, "reviews")
+    export = csv_path(spark, tables_dir, name)
     if not export:
-        return read_table(spark, tables_dir, "reviews")
+        return read_table(spark, tables_dir, name)
     rows = csv.read_reviews_csv(spark, export)
     utc = {"ingested_at": F.concat(F.col("ingested_at"), F.lit("+00:00"))} if "ingested_at" in rows.columns else {}
     return rows.select(*((utc.get(f.name, F.col(f.name)) if f.name in rows.columns else F.lit(None))
                          .cast(f.dataType).alias(f.name) for f in StructType.fromDDL(REVIEWS_SCHEMA)))
 
 
+def pending_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews held back for moderation, in the form of the review feed."""
+    return reviews(spark, tables_dir, "pending_reviews")
+
+
 def businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The business directory export, repeats and stale copies included."""
     return read_table(spark, tables_dir, "businesses")
