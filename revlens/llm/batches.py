@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from revlens.session import new_work_dir
 
 #: Text bytes that one step of an operator holds at a time; longer single texts go alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def texts_of(column: pa.Array) -> pa.Array:

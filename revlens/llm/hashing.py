@@ -9,17 +9,17 @@ BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
 #: A random 64-bit value for each byte.
 BYTE_VALUES = np.random.default_rng(20).integers(0, 2**64, 256, np.uint64)
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def powers(size: int) -> list[np.ndarray]:
-    """The first ``size`` powers of the multiplier and of its inverse, kept for later calls."""
-    if len(_powers[0]) < size:
-        for i, factor in enumerate((BASE, INVERSE)):
-            steps = np.full(size, factor, np.uint64)
-            steps[0] = 1
-            _powers[i] = np.cumprod(steps)
-    return _powers
+def powers(factor: int, size: int) -> np.ndarray:
+    """The first ``size`` powers of a number modulo 2**64.
+
+    They are computed for every call: a table that stayed in each worker process would take
+    more memory than the texts it is for.
+    """
+    steps = np.full(size, factor, np.uint64)
+    steps[:1] = 1
+    return np.cumprod(steps, out=steps)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -33,9 +33,10 @@ class WindowHashes:
     """Hashes of any windows of some bytes; equal windows have equal hashes in every text."""
 
     def __init__(self, data: np.ndarray) -> None:
-        up, self._down = powers(len(data) + 1)
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[data] * up[:len(data)], out=self._sums[1:])
+        np.multiply(BYTE_VALUES[data], powers(BASE, len(data)), out=self._sums[1:])
+        np.cumsum(self._sums, out=self._sums)
+        self._down = powers(INVERSE, len(data) + 1)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mixed((self._sums[ends] - self._sums[starts]) * self._down[starts])
