@@ -27,7 +27,7 @@ def parse_written_at(raw: Column) -> Column:
     return F.try_to_timestamp(F.concat(iso, F.lit("Z")), F.lit(_FORMAT))
 
 
-_MICROS_PER_DAY = 86_400 * 1_000_000
+MICROS_PER_DAY = 86_400 * 1_000_000
 
 
 def utc_day(ts: Column) -> Column:
@@ -36,7 +36,7 @@ def utc_day(ts: Column) -> Column:
     Going through the epoch keeps the result independent of the session time
     zone, including instants that fall in a local daylight-saving gap.
     """
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
 def utc_month(ts: Column) -> Column:
@@ -54,7 +54,7 @@ def _two(c: Column) -> Column:
 
 def utc_text(ts: Column) -> Column:
     """``YYYY-MM-DD HH:MM:SS.ffffff`` of a timestamp in UTC."""
-    of_day = F.pmod(F.unix_micros(ts), F.lit(_MICROS_PER_DAY))
+    of_day = F.pmod(F.unix_micros(ts), F.lit(MICROS_PER_DAY))
     return F.concat(
         F.date_format(utc_day(ts), "yyyy-MM-dd"), F.lit(" "),
         _two(F.floor(of_day / 3_600_000_000)), F.lit(":"),

@@ -33,9 +33,10 @@ def run_review_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> Non
 
 
 def _add_new(spark: SparkSession, df: DataFrame, path: str, keys: list[str]) -> None:
-    """Append the rows whose keys the output does not hold yet."""
-    if storage.exists(spark, f"{path}/_SUCCESS"):
-        df = df.join(spark.read.schema(df.schema).parquet(path).select(keys), keys, "left_anti").select(df.columns)
+    """Append the rows whose keys, NULL ones too, the output does not hold yet."""
+    if storage.exists(spark, path):
+        held = spark.read.schema(df.schema).parquet(path).select(*(F.col(key).alias(f"held_{key}") for key in keys))
+        df = df.join(held, [df[key].eqNullSafe(held[f"held_{key}"]) for key in keys], "left_anti")
     df.write.mode("append").parquet(path)
 
 

@@ -2,22 +2,23 @@
 
 Every job reads the feed as a file stream, drops exact re-deliveries by
 ``(review_id, ingested_at)`` however late they come, and keeps its progress and
-state in a checkpoint folder, so a stopped job restarts where it left off. Outputs
-go through a ``BatchLog``: each micro-batch writes a fresh folder and commits it
-with a marker, and a replayed batch whose marker exists is skipped, so nothing is
-repeated, lost or overwritten.
+state in a checkpoint folder, so a stopped job restarts where it left off. Each
+micro-batch appends its rows to the outputs, in a folder named by the time it was published.
+A stop can make Spark replay the last batch, whose rows then exist twice. Readers
+therefore take each review version once, and of reports and totals the newest.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions import dates, ratings, text
 from revlens.operators import prepare, quality, words
 from revlens.sources import tables
-from revlens.streaming import merge
-from revlens.streaming.batchlog import BatchLog
+from revlens.streaming import merge, storage
 
 
 def review_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
@@ -54,6 +55,24 @@ def _run(query_builder, checkpoint: str, once: bool = True):
     return query
 
 
+def publish(batch: DataFrame, path: str) -> None:
+    """Append a batch's rows, marked with the time, to an output."""
+    (batch.withColumn("published", F.lit(time.time_ns())).write.mode("append").partitionBy("published").parquet(path))
+
+
+def published(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows of an output, with ``published``; none before the first batch."""
+    schema = f"{schema}, published bigint"
+    return spark.read.schema(schema).parquet(path) if storage.exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def last_published(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of the newest batch of an output. Its folder is found by name, without reading the others."""
+    rows = published(spark, path, schema)
+    newest = rows.agg(F.max("published")).first()[0]
+    return rows.where(F.col("published") == newest).drop("published")
+
+
 # ------------------------------------------------------------ validation
 
 
@@ -68,8 +87,8 @@ def run_review_ingest(spark: SparkSession, stream: DataFrame, out_dir: str, chec
             ratings.parse_stars(F.col("stars")).alias("stars_int"),
             dates.parse_written_at(F.col("date")).alias("written_at")).persist()
         try:
-            BatchLog(spark, f"{out_dir}/reviews").write(checkpoint, batch_id, quality.valid_reviews(checked))
-            BatchLog(spark, f"{out_dir}/quarantine").write(checkpoint, batch_id, quality.rejected_reviews(checked))
+            publish(quality.valid_reviews(checked), f"{out_dir}/reviews")
+            publish(quality.rejected_reviews(checked), f"{out_dir}/quarantine")
         finally:
             checked.unpersist()
 
@@ -77,8 +96,8 @@ def run_review_ingest(spark: SparkSession, stream: DataFrame, out_dir: str, chec
 
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """Every committed row of a review output, once even if a new checkpoint read it again."""
-    return quality.distinct_versions(BatchLog(spark, root).read_all(schema))
+    """Every row of a review output, once even if a batch or a new checkpoint brought it again."""
+    return quality.distinct_versions(published(spark, root, schema).drop("published"))
 
 
 VALID_SCHEMA = ("review_id string, user_id string, business_id string, stars int, "
@@ -93,7 +112,11 @@ QUARANTINE_SCHEMA = "review_id string, ingested_at timestamp, reason string"
 def run_latest_reviews(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str) -> None:
     """Add each micro-batch to the current-review table (later ``ingested_at`` wins)."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge.add_versions(spark, batch, target)
+        batch = batch.persist()
+        try:
+            merge.add_versions(spark, batch, target)
+        finally:
+            batch.unpersist()
 
     _run(stream.writeStream.foreachBatch(write), checkpoint)
 
@@ -110,15 +133,15 @@ def run_top_words(spark: SparkSession, stream: DataFrame, businesses: DataFrame,
     exploded = prepare.explode_tags(text.explode_report_words(tagged, "text", profile.stop_words))
     counts = exploded.groupBy("cuisine", "polarity", "word").agg(F.sum("weight").alias("n"))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        BatchLog(spark, f"{out_dir}/reports").write(checkpoint, batch_id, words.top_words(batch, profile))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        publish(words.top_words(batch, profile), f"{out_dir}/reports")
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    _run(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
 
 
 def latest_report(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     """The report published by the newest batch."""
-    return BatchLog(spark, f"{out_dir}/reports").read_last(schema)
+    return last_published(spark, f"{out_dir}/reports", schema)
 
 
 def run_daily_polarity_counts(spark: SparkSession, stream: DataFrame, businesses: DataFrame, profile,
@@ -133,10 +156,10 @@ def run_daily_polarity_counts(spark: SparkSession, stream: DataFrame, businesses
     counts = (prepare.dealt_join(rows, weights)
               .groupBy("day", "cuisine", "polarity").agg(F.sum("weight").alias("n")))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        BatchLog(spark, f"{out_dir}/reports").write(checkpoint, batch_id, batch)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        publish(batch, f"{out_dir}/reports")
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    _run(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
 
 
 def run_windowed_word_counts(spark: SparkSession, stream: DataFrame, businesses: DataFrame, profile,
@@ -164,7 +187,7 @@ def run_windowed_word_counts(spark: SparkSession, stream: DataFrame, businesses:
 
 
 def run_business_sentiment(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Running totals per business; each batch logs the updated rows under its batch id."""
+    """Running totals per business; each batch publishes those that it changed."""
     stars = ratings.parse_stars(F.col("stars"))
     rows = distinct_stream(stream).where(F.col("business_id").isNotNull()) \
         .select("business_id", stars.alias("stars"))
@@ -177,21 +200,23 @@ def run_business_sentiment(spark: SparkSession, stream: DataFrame, out_dir: str,
         F.sum(F.when(rated, F.col("stars"))).alias("stars_total"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        BatchLog(spark, f"{out_dir}/updates").write(
-            checkpoint, batch_id, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        publish(batch, f"{out_dir}/updates")
 
     _run(totals.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
 
 SENTIMENT_UPDATES_SCHEMA = ("business_id string, reviews bigint, positive bigint, negative bigint, "
-                            "rated bigint, stars_total bigint, batch_id bigint")
+                            "rated bigint, stars_total bigint")
 
 
 def current_business_sentiment(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest logged totals of every business, by the stream that began last."""
-    updates = BatchLog(spark, f"{out_dir}/updates").read_newest_stream(SENTIMENT_UPDATES_SCHEMA)
+    """The newest totals of every business.
+
+    A stream with a new checkpoint counts from zero, so it should read the whole feed again.
+    """
+    updates = published(spark, f"{out_dir}/updates", SENTIMENT_UPDATES_SCHEMA)
     newest = updates.groupBy("business_id").agg(
-        F.max(F.struct("batch_id", "reviews", "positive", "negative", "rated", "stars_total")).alias("v"))
+        F.max(F.struct("published", "reviews", "positive", "negative", "rated", "stars_total")).alias("v"))
     return newest.select(
         "business_id", F.col("v.reviews").alias("reviews"), F.col("v.positive").alias("positive"),
         F.col("v.negative").alias("negative"), F.col("v.rated").alias("rated"),

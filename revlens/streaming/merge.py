@@ -1,9 +1,11 @@
-"""The current-review table: every delivered version, appended day by day of arrival.
-
-A batch only appends the rows that the target does not hold yet, so it costs no more
-than its own days, and replaying it, in full or after a stop half-way, changes nothing.
-Files are ordered by ``ingested_at``, whose bounds in the Parquet footers let a batch
-skip the files of all other days. Readers take the newest version of each review.
+"""The current-review table: every delivered version, merged in daily batches of arrival.
+
+A batch only appends the rows that the table does not hold yet, so replaying it, in full or
+after a stop half-way, changes nothing. Each merged day is recorded with a digest of the
+keys it had. A later run takes only days whose keys differ from that: new days, and old
+ones that got more rows. Files are ordered by ``ingested_at``, whose bounds in the Parquet
+footers let a batch skip the files of all other days. Readers take the newest version of
+each review.
 """
 
 from __future__ import annotations
@@ -19,11 +21,22 @@ from revlens.streaming import storage
 KEY = list(quality.REVIEW_KEY)
 
 
+DAYS_SCHEMA = "day date, rows bigint, keys bigint"
+
+
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows under ``path``, or none before the first run."""
+    return spark.read.schema(schema).parquet(path) if storage.exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def stored_versions(spark: SparkSession, target: str) -> DataFrame:
     """All rows that the target holds."""
-    if not storage.exists(spark, target):
-        return spark.createDataFrame([], tables.REVIEWS_SCHEMA)
-    return spark.read.schema(tables.REVIEWS_SCHEMA).parquet(target)
+    return _stored(spark, f"{target}/versions", tables.REVIEWS_SCHEMA)
+
+
+def merged_days(spark: SparkSession, target: str) -> DataFrame:
+    """The merged batches: each UTC day of arrival with the number and a digest of its rows' keys."""
+    return _stored(spark, f"{target}/days", DAYS_SCHEMA)
 
 
 def current_reviews(spark: SparkSession, target: str) -> DataFrame:
@@ -44,26 +57,35 @@ def add_versions(spark: SparkSession, reviews: DataFrame, target: str) -> None:
         return
     held = stored_versions(spark, target).where(arrived_between(first, last)).select(KEY)
     new = quality.distinct_versions(reviews.select(*tables.REVIEW_COLUMNS)).join(held, KEY, "left_anti")
-    new.repartitionByRange("ingested_at").sortWithinPartitions("ingested_at").write.mode("append").parquet(target)
+    (new.repartitionByRange("ingested_at").sortWithinPartitions("ingested_at")
+     .write.mode("append").parquet(f"{target}/versions"))
+
+
+def open_days(spark: SparkSession, reviews: DataFrame, target: str) -> DataFrame:
+    """The days of arrival whose rows differ from what was merged, in the form of ``merged_days``.
+
+    Only the keys of the feed are read, and summed up by day before they are shuffled.
+    """
+    arrived = reviews.groupBy(dates.utc_day(F.col("ingested_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"), F.bit_xor(F.xxhash64(*KEY)).alias("keys"))
+    return arrived.join(merged_days(spark, target), ["day", "rows", "keys"], "left_anti")
 
 
 def merge_daily_batches(spark: SparkSession, reviews: DataFrame, target: str, max_days: int | None = None) -> None:
-    """Bring every UTC day of arrival that has rows the target lacks up to date, oldest first.
+    """Merge every open day of arrival, the oldest first, and record it.
 
-    The stored rows are the record of what is done, so a restart goes on where the last
-    run stopped, and a day that was still open then is completed. A backlog of many days
-    takes one Spark job. ``max_days`` ends the run after so many days.
+    A backlog of many days takes one Spark job. If that stops half-way, its days are still open, and the
+    next run adds what is missing. ``max_days`` ends the run after so many days.
     """
-    def counted(rows: DataFrame, name: str) -> DataFrame:
-        at = F.unix_micros("ingested_at")
-        return (rows.select(KEY).distinct().groupBy(dates.utc_day(F.col("ingested_at")).alias("day"))
-                .agg(F.count("*").alias(name), F.min(at).alias("first"), F.max(at).alias("last")))
-
-    held = counted(stored_versions(spark, target), "held").select("day", "held")
-    behind = counted(reviews, "arrived").join(held, "day", "left").where(
-        F.col("arrived") > F.coalesce("held", F.lit(0)))
-    if max_days is not None:
-        behind = behind.orderBy("day").limit(max_days)
-    first, last = behind.agg(F.min("first"), F.max("last")).first()
-    if first is not None:
-        add_versions(spark, reviews.where(arrived_between(first, last)), target)
+    days = open_days(spark, reviews, target).orderBy("day")
+    # One row per calendar day, so they fit on the driver; the feed may grow in the meantime.
+    batch = spark.createDataFrame((days if max_days is None else days.limit(max_days)).collect(), DAYS_SCHEMA)
+    first, last = batch.agg(F.min("day"), F.max("day")).first()
+    if first is None:
+        return
+    start = F.timestamp_micros(F.unix_date(F.lit(first)).cast("bigint") * dates.MICROS_PER_DAY)
+    end = F.timestamp_micros((F.unix_date(F.lit(last)) + 1).cast("bigint") * dates.MICROS_PER_DAY)
+    rows = (reviews.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < end))
+            .withColumn("day", dates.utc_day(F.col("ingested_at"))).join(F.broadcast(batch.select("day")), "day", "left_semi"))
+    add_versions(spark, rows.drop("day"), target)
+    batch.coalesce(1).write.mode("append").parquet(f"{target}/days")

@@ -1,13 +1,7 @@
-"""Small file-system helpers over Hadoop's FileSystem API.
-
-They work for any URI Spark can write to (local, HDFS, object stores), so
-commit markers and progress records live next to the data they describe.
-"""
+"""Whether an output exists yet, for any URI Spark can write to (local, HDFS, object stores)."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -20,49 +14,3 @@ def _fs(spark: SparkSession, path: str):
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
-
-
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly inside ``path`` (empty if it does not exist)."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: a temporary file renamed into place.
-
-    Nothing is ever deleted: writing the same text again is a no-op, and a
-    different text for an existing file is an error.
-    """
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        if read_text(spark, path) == text:
-            return
-        raise FileExistsError(f"{path} already holds a different record")
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    if not fs.rename(tmp, p):
-        raise OSError(f"could not commit {path}")
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    fs, p = _fs(spark, path)
-    stream = fs.open(p)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()

@@ -34,12 +34,21 @@ REVIEWS = [
 ]
 
 
-def write(spark, folder: str, parameters_from: str) -> str:
-    """Write the hand tables as Parquet into ``folder``, with the real parameter tables."""
+# More rows for the prepared tables: a bakery, a number as text, a repeated text, and nothing at all.
+MORE_REVIEWS = [
+    ("r11", "b6", "4", "Fresh COLD bread bread"),
+    ("r12", "b6", "0", " 1.5e2 "),
+    ("r13", "b5", None, None),
+    ("r15", "b6", "4.0", "fresh cold bread bread"),
+]
+
+
+def write(spark, folder: str, parameters_from: str, more: list[tuple] = ()) -> str:
+    """Write the hand tables as Parquet into ``folder``, with the real parameter tables and ``more`` reviews."""
     base = dt.datetime(2020, 1, 1, 12, 0, 0)
     reviews = [(rid, f"user{i % 3}", bid, stars, "2019-12-31 10:00:00", txt, 0, 0, 0,
                 base + dt.timedelta(minutes=i))
-               for i, (rid, bid, stars, txt) in enumerate(REVIEWS)]
+               for i, (rid, bid, stars, txt) in enumerate([*REVIEWS, *more])]
     spark.createDataFrame(reviews, "review_id string, user_id string, business_id string, stars string, "
                                    "date string, text string, useful bigint, funny bigint, cool bigint, "
                                    "ingested_at timestamp") \

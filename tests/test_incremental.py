@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import os
 
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from revlens.operators import ordering, quality, words
 from revlens.plans import feed, reports
 from revlens.sources import profiles, tables
-from revlens.streaming import jobs, merge, storage
-from revlens.operators import ordering, words
+from revlens.streaming import jobs, merge
 from tests.compare import rows_of_spark
 from tests.conftest import tables_dir
 
@@ -119,10 +118,12 @@ def test_word_count_lines_are_the_counts(spark, scratch):
     assert lines == reports.full_word_counts(spark, d).count()
 
 
-def test_commit_markers_are_never_replaced(spark, scratch):
-    path = os.path.join(scratch, "marker.json")
-    storage.write_text(spark, path, '{"version": 1}')
-    storage.write_text(spark, path, '{"version": 1}')
-    with pytest.raises(FileExistsError):
-        storage.write_text(spark, path, '{"version": 2}')
-    assert storage.read_text(spark, path) == '{"version": 1}'
+def test_replayed_batches_change_nothing(spark, scratch):
+    d = tables_dir("sf0.001")
+    reviews = tables.reviews(spark, d)
+    valid, rejected = quality.valid_reviews(quality.checked_reviews(reviews)), feed.review_quarantine(spark, d)
+    for _ in range(2):
+        jobs.publish(valid, f"{scratch}/reviews")
+        jobs.publish(rejected, f"{scratch}/reports")
+    assert rows_of_spark(jobs.read_batches(spark, f"{scratch}/reviews", jobs.VALID_SCHEMA)) == rows_of_spark(valid)
+    assert rows_of_spark(jobs.latest_report(spark, scratch, jobs.QUARANTINE_SCHEMA)) == rows_of_spark(rejected)

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from revlens.functions import ratings
+from revlens.functions import dates, ratings
 from revlens.plans import feed, streams
 from revlens.sources import tables
 from revlens.streaming import jobs, merge
@@ -54,6 +54,30 @@ def test_merge_completes_a_day_that_was_open(spark, scratch):
     assert merge.current_reviews(spark, scratch).count() == 2
 
 
+def test_merges_lose_nothing_however_the_feed_is_cut(spark, scratch):
+    reviews = tables.reviews(spark, tables_dir(D)).persist()
+    part = F.pmod(F.xxhash64("review_id", "ingested_at"), F.lit(3))
+    # Three disjoint parts that share most days of arrival, the latest day's rows first, one part twice.
+    for i in (2, 0, 2, 1):
+        merge.merge_daily_batches(spark, reviews.where(part == i), scratch)
+    assert rows_of_spark(merge.current_reviews(spark, scratch)) \
+        == rows_of_spark(feed.latest_review_versions(spark, tables_dir(D)))
+    merge.merge_daily_batches(spark, reviews, scratch)
+    days = reviews.select(dates.utc_day(F.col("ingested_at")).alias("day")).distinct()
+    assert merge.open_days(spark, reviews, scratch).count() == 0
+    assert days.join(merge.merged_days(spark, scratch), "day", "left_anti").count() == 0
+
+
+def test_ingest_keeps_rows_without_an_id_once(spark, scratch):
+    reviews = tables.reviews(spark, tables_dir(D)).limit(5)
+    reviews.withColumn("review_id", F.when(F.col("stars") != "5", F.col("review_id"))).write.parquet(f"{scratch}/reviews.parquet")
+    sizes = []
+    for _ in range(2):
+        feed.run_review_ingest(spark, scratch, f"{scratch}/out")
+        sizes.append(spark.read.parquet(f"{scratch}/out/quarantine").count())
+    assert sizes[0] == sizes[1] > 0
+
+
 def test_a_rating_with_a_line_break_is_not_a_number(spark):
     rows = spark.createDataFrame([("4 ",), ("4\n",)], "stars string").select(ratings.parse_stars(F.col("stars")))
     assert [row[0] for row in rows.collect()] == [4, None]
