@@ -2,6 +2,11 @@
 
 Each stage takes the session, the documents its predecessor kept and the folder of
 the tables. Its result is written as Parquet and read again for the next stage.
+
+Documents need doc_id, text, lang and source; all other columns stay as they are,
+whatever their names, up to packing. Null texts count as empty. Rows that share a doc_id are
+copies of one document, of which one stays; rows without doc_id are documents of their
+own. No documents give no sequences.
 """
 
 from __future__ import annotations
@@ -10,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm.batches import saved
-from revlens.llm.mixing import content_topic, mixing_rates, token_totals, with_mixing
+from revlens.llm.mixing import content_topic, mixing_rates, sampled, token_totals
 from revlens.llm.near_dedup import without_near_duplicates
 from revlens.llm.packing import pack_documents
 from revlens.llm.pii import with_surrogates
@@ -18,11 +23,19 @@ from revlens.llm.queries import MIX, SAMPLE_KEY, TOXIC_FROM, held_out, table
 from revlens.llm.toxicity import fit_toxicity, with_toxicity
 
 
+def unused(documents: DataFrame, name: str) -> str:
+    """A column name that the documents do not have yet."""
+    while name in documents.columns:
+        name += "_"
+    return name
+
+
 def drop_toxic(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the toxicity classifier rejects."""
     labels = table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id")))
-    scored = with_toxicity(documents, fit_toxicity(documents, labels), "_toxicity")
-    return scored.where(F.col("_toxicity") < TOXIC_FROM).drop("_toxicity")
+    score = unused(documents, "toxicity")
+    scored = with_toxicity(documents, fit_toxicity(documents, labels), score)
+    return scored.where(F.col(score) < TOXIC_FROM).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,9 +50,11 @@ def replace_personal_data(spark: SparkSession, documents: DataFrame, tables_dir:
 
 def mix_sources(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Sample documents so that sources, languages and topics meet their target weights."""
-    described = documents.withColumn("topic", content_topic(F.col("text")))
-    counted = saved(token_totals(described, list(MIX)), "token-totals")
-    return with_mixing(described, mixing_rates(counted, MIX)).where("kept").select(documents.columns)
+    topic = unused(documents, "topic")
+    targets = {topic if column == "topic" else column: goal for column, goal in MIX.items()}
+    described = documents.withColumn(topic, content_topic(F.col("text")))
+    counted = saved(token_totals(described, list(targets)), "token-totals")
+    return sampled(described, mixing_rates(counted, targets)).drop(topic)
 
 
 def pack(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:

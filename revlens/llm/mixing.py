@@ -1,14 +1,16 @@
 """Mixing a corpus to target weights by source, language and topic at once.
 
-The tokens of the corpus are counted by combination of categories. Iterative
-proportional fitting then rakes these counts, column after column, until each
-column's shares meet their targets. A document is kept with a probability
-proportional to what its combination gained, and a hash of its id decides.
+The tokens of the corpus are counted by combination of categories, and each combination
+gets a probability to be kept. Iterative proportional fitting rakes these, column after
+column, until the tokens kept of each category meet its target. No probability may exceed 1, so
+the rarest category, measured by its target, limits how much of the corpus a mix can keep. A
+hash of each document's id decides.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +20,12 @@ from pyspark.sql import functions as F
 from revlens.llm.batches import saved, slices
 from revlens.llm.encoder import column_encoder, tokenizer_folder
 
-#: Share of all tokens that a mix keeps.
+#: Share of all tokens that a mix keeps, unless its targets leave room for less only.
 KEPT_SHARE = 0.6
+#: How near a mix comes to the largest share that its targets allow.
+ROOM_USED = 0.98
+#: Relative error of each category's share at which raking ends.
+WITHIN = 0.005
 
 
 def content_topic(text: Column) -> Column:
@@ -49,94 +55,93 @@ def token_totals(documents: DataFrame, columns: list[str], tokenizers: str | Non
     return kept.mapInArrow(run, schema)
 
 
-def tempered(shares: np.ndarray, exponent: float) -> np.ndarray:
-    """Targets between the corpus's own shares (exponent 1) and equal ones (exponent 0)."""
-    powered = np.where(shares > 0, np.power(shares, exponent, where=shares > 0, out=np.zeros(len(shares))), 0)
-    return powered / powered.sum()
-
-
-def raked(tokens: np.ndarray, codes: list[np.ndarray], targets: list[np.ndarray],
-          rounds: int = 500, within: float = 1e-9) -> np.ndarray:
-    """Weights of combinations whose marginal shares meet the targets; they sum to 1."""
-    weights = tokens / tokens.sum()
+def category_targets(cells: DataFrame, column: str, goal: float | Mapping[str, float]) -> DataFrame:
+    """The share of each category of a column in all tokens (``own``) and in the mix (``wanted``)."""
+    own = cells.groupBy(column).agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
+    if isinstance(goal, Mapping):
+        named = cells.sparkSession.createDataFrame(list(goal.items()), "name string, wanted double")
+        own = own.join(named, own[column] == named["name"], "left").fillna(0.0, ["wanted"]).drop("name")
+    else:
+        own = own.withColumn("wanted", F.pow(F.col("tokens").cast("double"), F.lit(goal)))
+    tokens, wanted = own.agg(F.sum("tokens"), F.sum("wanted")).first()
+    if tokens and not wanted:
+        raise ValueError(f"no category of {column} has a target")
+    return saved(own.select(column, (F.col("tokens") / F.lit(tokens or 1)).alias("own"),
+                            (F.col("wanted") / F.lit(wanted or 1)).alias("wanted")), "mix-targets")
+
+
+def raked(cells: DataFrame, targets: Mapping[str, DataFrame], share: float, rounds: int = 100) -> DataFrame:
+    """Cells with the ``probability`` by which every category keeps its part of ``share`` of all tokens."""
+    total = cells.agg(F.sum("tokens")).first()[0]
+
+    def fitted(cells: DataFrame, column: str) -> DataFrame:
+        kept = cells.groupBy(column).agg((F.sum(F.col("tokens") * F.col("probability")) / total).alias("kept"))
+        factors = kept.join(targets[column], column).select(
+            column, F.when(F.col("wanted") == 0, 0.0).when(F.col("kept") == 0, 1.0)
+            .otherwise(F.col("wanted") * share / F.col("kept")).alias("factor"))
+        return cells.join(factors, column).select(
+            *targets, "tokens", F.least(F.lit(1.0), F.col("probability") * F.col("factor")).alias("probability"),
+            F.greatest("off", F.when(F.col("factor") > 0, F.abs(1 - F.col("factor"))).otherwise(0.0)).alias("off"))
+
+    cells = cells.withColumn("probability", F.lit(share))
     for _ in range(rounds):
-        off = 0.0
-        for code, target in zip(codes, targets, strict=True):
-            shares = np.bincount(code, weights, len(target))
-            factor = np.divide(target, shares, where=shares > 0, out=np.zeros(len(target)))
-            off = max(off, float(np.abs(target - shares).max()))
-            weights = weights * factor[code]
-        weights = weights / weights.sum()
-        if off < within:
+        cells = saved(reduce(fitted, targets, cells.withColumn("off", F.lit(0.0))), "raked-mix")
+        if cells.agg(F.max("off")).first()[0] < WITHIN:
             break
-    return weights
-
-
-def keep_rates(tokens: np.ndarray, gain: np.ndarray, share: float) -> np.ndarray:
-    """Probabilities in proportion to ``gain``, but at most 1, that keep ``share`` of all tokens."""
-    low, high = 0.0, 1 / max(gain[gain > 0].min(), 1e-12)
-    for _ in range(100):
-        middle = (low + high) / 2
-        if (tokens * np.minimum(1, middle * gain)).sum() < share * tokens.sum():
-            low = middle
-        else:
-            high = middle
-    return np.minimum(1, high * gain)
+    return cells.drop("off")
 
 
 def mixing_rates(counted: DataFrame, targets: Mapping[str, float | Mapping[str, float]],
                  share: float = KEPT_SHARE) -> DataFrame:
-    """The keep probability of each combination of categories, as a small table.
+    """The keep probability of each combination of categories, and its ``weight`` in the mix.
 
     ``targets`` maps each column to shares by category, or to an exponent that
     tempers the corpus's own shares. Categories that a mapping leaves out get
-    nothing; targets of absent categories are spread over the others. About ``share``
-    of all tokens stays; combinations too rare for their weight stay whole. Every category
-    has its own target, however rare it is, so the driver holds one row per combination.
+    nothing; targets of absent categories are spread over the others. At most ``share``
+    of all tokens stays, and less where a category has too few for its target. Combinations stay
+    in a table, however many there are.
     """
     columns = list(targets)
-    spark = counted.sparkSession
-    total = counted.agg(F.sum("tokens")).first()[0] or 0
     keys = [F.coalesce(F.col(column).cast("string"), F.lit("")).alias(column) for column in columns]
-    cells = counted.groupBy(*keys).agg(F.sum("tokens").alias("tokens")).orderBy(*columns).collect()
-    schema = ", ".join(f"`{column}` string" for column in columns) + ", weight double, probability double"
-    if not total:
-        return spark.createDataFrame([(*row[:-1], 0.0, 1.0) for row in cells], schema)
-    tokens = np.array([row["tokens"] for row in cells], float)
-    codes, wanted = [], []
-    for column in columns:
-        names, code = np.unique([row[column] for row in cells], return_inverse=True)
-        shares = np.bincount(code, tokens, len(names)) / total
-        goal = targets[column]
-        target = np.array([goal.get(name, 0.0) for name in names]) * (shares > 0) if isinstance(goal, Mapping) \
-            else tempered(shares, goal)
-        if target.sum() <= 0:
-            raise ValueError(f"no category of {column} has a target")
-        codes.append(code)
-        wanted.append(target / target.sum())
-    weights = raked(tokens, codes, wanted)
-    gain = np.divide(weights, tokens / total, where=tokens > 0, out=np.zeros(len(tokens)))
+    cells = saved(counted.groupBy(*keys).agg(F.sum("tokens").alias("tokens")), "mix-cells")
+    some, none = cells.where("tokens > 0"), cells.where("tokens = 0")
+    goals = {column: category_targets(cells, column, goal) for column, goal in targets.items()}
+    room = min(goal.where("wanted > 0").agg(F.min(F.col("own") / F.col("wanted"))).first()[0] or 1.0
+               for goal in goals.values())
     # Combinations without tokens cost nothing and stay.
-    rates = np.where(tokens > 0, keep_rates(tokens, gain, share), 1.0)
-    return spark.createDataFrame(
-        [(*row[:-1], float(weight), float(rate)) for row, weight, rate in zip(cells, weights, rates, strict=True)],
-        schema)
+    rates = none.select(*columns, F.lit(0.0).alias("weight"), F.lit(1.0).alias("probability"))
+    if not some.isEmpty():
+        fitted = raked(some, goals, min(share, ROOM_USED * room))
+        kept = fitted.agg(F.sum(F.col("tokens") * F.col("probability"))).first()[0]
+        rates = rates.unionByName(fitted.select(
+            *columns, (F.col("tokens") * F.col("probability") / kept).alias("weight"), "probability"))
+    return saved(rates, "mix-rates")
 
 
 def with_mixing(documents: DataFrame, rates: DataFrame, seed: int = 29) -> DataFrame:
     """Add weight, probability and kept (the sample's decision) to documents.
 
     Rows are matched on the columns of ``rates``; combinations that it does not hold
-    stay, without a weight. Equal doc_id are kept or dropped together. All rows stay.
+    stay, without a weight. Equal doc_id are kept or dropped together. All rows stay. Columns
+    that documents have under these three names are replaced.
     """
     columns = [column for column in rates.columns if column not in ("weight", "probability")]
     match = [F.coalesce(documents[column].cast("string"), F.lit("")) == rates[column] for column in columns]
     draw = F.pmod(F.xxhash64(documents["doc_id"], F.lit(seed)), F.lit(2**53)) / float(2**53)
-    return (documents.join(F.broadcast(rates), match, "left")
-            .select(*(documents[column] for column in documents.columns), rates["weight"], rates["probability"],
+    others = [documents[column] for column in documents.columns if column not in ("weight", "probability", "kept")]
+    return (documents.join(rates, match, "left")
+            .select(*others, rates["weight"], rates["probability"],
                     (draw < F.coalesce(rates["probability"], F.lit(1.0))).alias("kept")))
 
 
+def sampled(documents: DataFrame, rates: DataFrame, seed: int = 29) -> DataFrame:
+    """The documents that the mix keeps, with all their columns."""
+    names = {column: f"own_{i}" for i, column in enumerate(documents.columns)
+             if column in ("weight", "probability", "kept")}
+    mixed = with_mixing(documents.withColumnsRenamed(names), rates, seed).where("kept")
+    return mixed.select(*(F.col(names.get(column, column)).alias(column) for column in documents.columns))
+
+
 def mixed_documents(documents: DataFrame, targets: Mapping[str, float | Mapping[str, float]],
                     tokenizers: str | None = None) -> DataFrame:
     """Every document's categories, tokens, probability and whether the sample keeps it.

@@ -280,6 +280,15 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS) -> DataFram
 
 
 def without_near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
-    """The documents without all but one of each component; columns stay as they are."""
+    """One document of each component; columns stay as they are.
+
+    Of rows that share a doc_id one stays, too.
+    """
     dropped = near_duplicates(documents, size).where("doc_id <> component_id").select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    kept = documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    repeated = (documents.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("rows"))
+                .where("rows > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(documents.columns)
+    return kept.join(repeated, "doc_id", "left_anti").select(documents.columns).union(once)

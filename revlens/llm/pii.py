@@ -45,7 +45,7 @@ AREA = ["01", "23456789"]
 PATTERNS = re.compile(r"""
     (?P<email>[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})
   | (?=[APSTapst])(?i:token|password|passwd|secret|api[_-]?key)(?:(?:[\d_-]|(?<=[a-z])[A-Z])[\w-]*)?
-    ["']?\s*[=:]\s*["']?(?P<secret>[\w+/-]{12,})
+    ["']?\s*[=:]\s*["']?(?P<secret>(?=[A-Za-z+/_-]*\d)[\w+/-]{6,}|[\w+/-]{12,})
   | \b(?P<access_key>(?:AKIA|ASIA)[0-9A-Z]{16})\b
   | (?<![\d.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d))(?!\.?\d)
   | (?<!\w)(?P<national_id>\d{3}-\d{2}-\d{4})(?![\w-])
@@ -70,11 +70,24 @@ WORD = rf"(?:[{CAPITALS}]['’])?[{CAPITALS}][^\W\d_]+"
 NAME = rf"{WORD}(?:-{WORD})*"
 INITIALS = rf"(?:[{CAPITALS}]\.[ ]?)*"
 FURTHER = rf"(?: {INITIALS}{PARTICLES}(?!(?:{'|'.join(NO_NAMES)})\b){NAME})"
-#: A given name that is followed by more capitalised words, or such words after a title, mark a person.
+GIVEN = [form for names in GIVEN_NAMES.values() for name in names for form in (name, name.upper())]
+#: What persons do, and what is done to them: capitalised words beside these are names, too.
+DEEDS = ["said", "says", "told", "met", "asked", "replied", "wrote", "writes", "lives"]
+ADDRESSED = ["Dear", "told", "met", "asked", "named"]
+#: Words of places and institutions that bear a person's name or look like one.
+NO_PERSONS = frozenset(
+    "North South East West New Saint City County State States Republic Kingdom Island Islands River Lake Mountain Valley "
+    "Beach Bay Carolina Dakota Virginia Street Road Avenue Square Bridge Park Station Airport Hotel House Building Center "
+    "Centre University College School Institute Academy Library Museum Hospital Clinic Church Cathedral Foundation Society "
+    "Association Union League Club Team Party Committee Council Court Ministry Department Office Agency Commission Bank "
+    "Company Corporation Inc Ltd Group Press Times Post Journal News Prize Award Nations United National International".split())
+#: A given name that is followed by more capitalised words, or such words after a title or beside a deed.
 PERSON = re.compile(
-    rf"\b(?:(?:{'|'.join(TITLES)})\.? {INITIALS}{PARTICLES}{NAME}{FURTHER}*"
-    rf"|(?:{'|'.join(n for names in GIVEN_NAMES.values() for n in names)})(?:-{NAME})?{FURTHER}+)")
-PERSON_MARKS = frozenset([*TITLES, *(name for names in GIVEN_NAMES.values() for name in names)])
+    rf"\b(?:(?P<titled>(?:{'|'.join(TITLES)})\.? {INITIALS}{PARTICLES}{NAME}{FURTHER}*)"
+    rf"|(?:{'|'.join(GIVEN)})(?:-{NAME})?{FURTHER}+"
+    rf"|(?!(?:{'|'.join(NO_NAMES)})\b){NAME}{FURTHER}+(?= (?:{'|'.join(DEEDS)})\b)"
+    rf"|(?:{'|'.join(f'(?<={word} )' for word in ADDRESSED)})(?!(?:{'|'.join(NO_NAMES)})\b){NAME}{FURTHER}+)")
+PERSON_MARKS = frozenset([*TITLES, *GIVEN, *DEEDS, *ADDRESSED])
 #: The parts of names that are exchanged, each on its own.
 NAME_PART = re.compile(rf"(?<![^\W_])[{CAPITALS}][^\W\d_]*(?![^\W_])")
 #: Letters of names beyond those of other surrogates.
@@ -155,6 +168,26 @@ def ip_surrogate(text: str, key: bytes) -> str:
     return ".".join(reversed(out))
 
 
+def genuine(kind: str, text: str) -> bool:
+    """Whether a number that looks like a payment card or a bank account has the right checksum."""
+    if kind == "card":
+        digits = re.sub(r"\D", "", text)
+        # Numbers of books have 13 digits, too.
+        return luhn(digits) == 0 and not (len(digits) == 13 and digits.startswith(("978", "979")))
+    if kind == "iban":
+        plain = text.replace(" ", "")
+        return int("".join(str(int(char, 36)) for char in plain[4:] + plain[:4])) % 97 == 1
+    return True
+
+
+def iban_surrogate(text: str, key: bytes) -> str:
+    """Keep the country and the spacing, and give the new account its own right checksum."""
+    made = same_format(text, key, ALPHABETS, lambda i: i < 4)
+    plain = made.replace(" ", "")
+    rest = int("".join(str(int(char, 36)) for char in f"{plain[4:]}{plain[:2]}00")) % 97
+    return f"{made[:2]}{98 - rest:02}{made[4:]}"
+
+
 def surrogate(kind: str, text: str, key: bytes) -> str:
     """The replacement of one entity."""
     key = blake2b(kind.encode(), key=key, digest_size=32).digest()
@@ -178,8 +211,10 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
         for digits in HEX:
             if set(text) <= set(digits):
                 return same_format(text, key, [digits])
-    if kind in ("access_key", "iban"):
-        return same_format(text, key, ALPHABETS, lambda i: i < (4 if kind == "access_key" else 2))
+    if kind == "iban":
+        return iban_surrogate(text, key)
+    if kind == "access_key":
+        return same_format(text, key, ALPHABETS, lambda i: i < 4)
     return same_format(text, key, ALPHABETS)
 
 
@@ -188,6 +223,8 @@ def name_surrogate(name: str, key: bytes) -> str:
 
     Names that no list holds get other letters of the same script and case.
     """
+    if len(name) > 1 and name.isupper() and name.capitalize() in ALL_NAMES:
+        return name_surrogate(name.capitalize(), key).upper()
     if name not in ALL_NAMES:
         own = blake2b(b"name", key=key, digest_size=32).digest()
         name = same_format(name, own, NAME_LETTERS)
@@ -201,9 +238,11 @@ def name_surrogate(name: str, key: bytes) -> str:
 
 def renamed(text: str, key: bytes) -> tuple[str, int]:
     """The text with other names for its persons, also where a part of a name stands alone, and their number."""
-    persons = [match.span() for match in PERSON.finditer(text)]
+    persons = [match.span() for match in PERSON.finditer(text)
+               if match["titled"] or NO_PERSONS.isdisjoint(re.split(r"\W+", match[0]))]
     known = {part for start, end in persons for part in NAME_PART.findall(text, start, end)
-             if len(part) > 1} - NO_NAMES - set(TITLES)
+             if len(part) > 1}
+    known = (known | {part.capitalize() for part in known if part.isupper()}) - NO_NAMES - set(TITLES)
     found, at, out = len(persons), 0, []
 
     def mention(match: re.Match) -> str:
@@ -227,9 +266,11 @@ def replaced(text: str, key: bytes, known: dict[tuple[str, str], str]) -> tuple[
 
     def exchange(match: re.Match) -> str:
         nonlocal found
-        found += 1
         kind = match.lastgroup
         value = match[kind]
+        if not genuine(kind, value):
+            return match[0]
+        found += 1
         if (kind, value) not in known:
             known[kind, value] = surrogate(kind, value, key)
         start = match.start(kind) - match.start()
@@ -248,9 +289,10 @@ def with_surrogates(documents: DataFrame, key: str, column: str = "text",
     """Replace personal data in a text column; all other columns and all rows stay.
 
     E-mail and IP addresses, phone, card, bank and national numbers, passwords and
-    keys, and persons are replaced. A person is a title or a listed given name with the
-    capitalised words after it; their names are then replaced in the whole text. Texts
-    without all these stay as they are, null texts null. ``count`` names a new column with the number of
+    keys, and persons are replaced; card and bank numbers only if their checksum is right. A
+    person is a title or a listed given name with the capitalised words after it, or two such
+    words beside what persons do, as in "met". Their names are then replaced in the whole text. Places
+    and institutions stay. Texts without all these stay as they are, null texts null, and no rows give no rows. ``count`` names a new column with the number of
     replaced entities. The key decides the surrogates; keep it secret.
     """
     if count in documents.columns:
