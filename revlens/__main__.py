@@ -16,10 +16,11 @@ import argparse
 import inspect
 import sys
 
-from revlens.plans import (analytics, classifier, exports, feed, history, prepared, reports, rivals, spam,
-                           streams, trends)
+from revlens.plans import (analytics, classifier, exports, feed, history, prepared, recommend, reports, rivals,
+                           spam, streams, trends)
 
-MODULES = (reports, exports, history, prepared, analytics, trends, rivals, feed, spam, classifier, streams)
+MODULES = (reports, exports, history, prepared, analytics, trends, rivals, feed, spam, classifier, recommend,
+           streams)
 
 
 def publishers() -> dict:
