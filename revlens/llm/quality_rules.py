@@ -20,7 +20,8 @@ from revlens.llm.batches import saved, slices
 SYMBOLS = "#*$%&|<>"
 GAPS = " \t\n\v\f\r"
 WINDOW = 3
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of these languages; texts in others cannot be judged by them.
+LANGUAGES = ["en", "de", "fr", "es"]
 FUNCTION_WORDS = frozenset(
     "a an and are as at be by for from he in is it of on or that the this to was with "
     "auf das dem den der des die ein eine für im in ist mit nicht sich und von zu "
@@ -72,18 +73,23 @@ def text_counts(text: str) -> tuple[int, ...]:
 
 
 def with_counts(documents: DataFrame) -> DataFrame:
-    """doc_id and the counts of each document's whole text; a null text has none of anything."""
+    """doc_id, lang and the counts of each document's whole text; a null text has none of anything.
+
+    Without a column lang the languages are unknown.
+    """
     kind = dict(documents.dtypes)["doc_id"]
+    lang = F.col("lang").cast("string") if "lang" in documents.columns else F.lit(None).cast("string")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             made = np.array([text_counts(text or "") for text in batch.column("text").to_pylist()],
                             np.int64).reshape(-1, len(COUNTS))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(column) for column in made.T)], names=["doc_id", *COUNTS])
+                [batch.column("doc_id"), batch.column("lang"), *(pa.array(column) for column in made.T)],
+                names=["doc_id", "lang", *COUNTS])
 
-    return documents.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, " + ", ".join(f"{name} long" for name in COUNTS))
+    return documents.select("doc_id", lang.alias("lang"), "text").mapInArrow(
+        run, f"doc_id {kind}, lang string, " + ", ".join(f"{name} long" for name in COUNTS))
 
 
 def vote(good: Column, bad: Column) -> Column:
@@ -98,7 +104,8 @@ def default_rules() -> dict[str, Column]:
 
     symbols, repeats = share("n_symbols", "n_words"), share("n_repeat_words", "n_words")
     upper, length = share("n_upper", "word_chars"), share("word_chars", "n_words")
-    function = share("n_function_words", "n_words")
+    known = F.coalesce("lang", F.lit(LANGUAGES[0])).isin(LANGUAGES)
+    function = F.when(known, share("n_function_words", "n_words"))
     return {
         "symbols": vote(symbols < 0.02, symbols > 0.2),
         "repeats": vote(repeats < 0.2, repeats > 0.5),
