@@ -193,7 +193,8 @@ def cuisine_distinctive_words(spark: SparkSession, tables_dir: str, k: int = 15,
         F.sum(F.when(F.col("polarity") == ratings.NEGATIVE, F.col("n")).otherwise(0)).alias("q"))
     totals = per_word.groupBy("cuisine").agg(F.sum("p").alias("pos_total"), F.sum("q").alias("neg_total"),
                                              F.count(F.lit(1)).alias("vocab"))
-    scored = per_word.join(totals, "cuisine").select(
+    # One row per cuisine of the profile.
+    scored = per_word.join(F.broadcast(totals), "cuisine").select(
         "cuisine", "word", "p", "q",
         F.log(((F.col("p") + 1) / (F.col("q") + 1))
               * ((F.col("neg_total") + F.col("vocab")) / (F.col("pos_total") + F.col("vocab"))))

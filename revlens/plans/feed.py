@@ -13,6 +13,8 @@ from revlens.streaming import storage
 
 # Delay beyond which a review counts as late.
 LATE_AFTER_SECONDS = 30 * 86_400
+# Authors of a business that are counted rather than estimated; above 100 by more than an estimate's error.
+EXACT_BELOW = 150
 
 
 def ingest_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,16 +138,20 @@ def reviewers_per_business(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_reviewers_per_business(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> DataFrame:
-    """Estimated distinct authors per business from HLL sketches.
+    """Distinct authors per business: exact for small businesses, estimated for large ones.
 
-    The sketch stores exact hash coupons while small (so small businesses get
-    exact counts) and switches to a fixed-size estimator for large ones; a
-    business holding a large share of the feed costs one small sketch per task.
+    Each task ships one HLL sketch per business, so a business holding a large share of the
+    feed costs little. Where the sketches show fewer than EXACT_BELOW authors, these are counted.
     """
-    rows = tables.reviews(spark, tables_dir).where(F.col("business_id").isNotNull())
-    return rows.groupBy("business_id").agg(
+    rows = tables.reviews(spark, tables_dir).where(F.col("business_id").isNotNull()).select("business_id", "user_id")
+    estimates = rows.groupBy("business_id").agg(
         F.coalesce(F.round(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k))), F.lit(0))
-        .cast("bigint").alias("reviewers"))
+        .cast("bigint").alias("estimate"))
+    small = estimates.where(F.col("estimate") < EXACT_BELOW).select("business_id")
+    exact = (rows.join(small, "business_id", "left_semi").groupBy("business_id")
+             .agg(F.count_distinct("user_id").alias("counted")))
+    return estimates.join(exact, "business_id", "left").select(
+        "business_id", F.coalesce("counted", "estimate").alias("reviewers"))
 
 
 def hot_key_report(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:

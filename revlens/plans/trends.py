@@ -38,7 +38,9 @@ def rising_cuisine_words(spark: SparkSession, tables_dir: str, k: int = 10) -> D
     counts = counts.withColumn("before", before)
     totals = (counts.where("word = '' and before is not null")
               .select("cuisine", "year", F.col("n").alias("total"), F.col("before").alias("total_before")))
-    rows = (counts.where((F.col("word") != "") & (F.col("n") >= LEAST_REVIEWS)).join(totals, ["cuisine", "year"])
+    rows = (counts.where((F.col("word") != "") & (F.col("n") >= LEAST_REVIEWS))
+            # One row per cuisine and year.
+            .join(F.broadcast(totals), ["cuisine", "year"])
             .withColumn("before", F.coalesce("before", F.lit(0))))
     # The shares of one year have fixed denominators, so their numerators rank them exactly.
     rows = rows.withColumn("gain", F.expr("n * total_before - before * total")).where("gain > 0")
