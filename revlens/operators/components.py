@@ -2,8 +2,8 @@
 
 Each round moves links closer to the smallest member: first every node tells its larger
 neighbours of the smallest one it knows, then its smaller ones. Chains shrink by half or
-more, so even very long ones take few rounds. Each round is checkpointed, and the rounds
-end when no link changes.
+more, so even very long ones take few rounds. Each round is written to the shared work
+folder, and the rounds end when no link changes.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.session import checkpoint_root
+from revlens.sources.sinks import staged
 
 
 def _to_smallest(links: DataFrame) -> DataFrame:
@@ -33,14 +33,13 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
     ``links`` has columns ``a`` and ``b``, in any order and with any repeats.
     """
-    checkpoint_root(links.sparkSession)
-    current = (links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-               .where("a <> b").distinct().checkpoint())
+    current = staged(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                     .where("a <> b").distinct(), "links")
     seen = None
     while True:
         state = current.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == seen:
             break
         seen = state
-        current = _round(current).checkpoint()
+        current = staged(_round(current), "links")
     return current.union(current.select("b", "b").distinct()).toDF("node", "group")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from revlens.functions import dates, text
 from revlens.operators.components import connected_groups
 from revlens.sources import tables
+from revlens.sources.sinks import staged
 
 #: Posts about one business within less than a day that make a burst.
 BURST_POSTS = 3
@@ -60,11 +61,15 @@ def reviewer_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     tokens = text.report_words(F.lower("text"), ())
     rows = (_all_reviews(spark, tables_dir).where(F.col("user_id").isNotNull())
-            .select("user_id", "review_id", tokens.alias("tokens")).where(F.size("tokens") >= SHARED_TOKENS)
+            # Behind a generator the filter reads the tokens instead of working them out again.
+            .select("user_id", "review_id", F.explode(F.array(tokens)).alias("tokens"))
+            .where(F.size("tokens") >= SHARED_TOKENS)
             .select("user_id", "review_id", F.sha2(F.array_join("tokens", " "), 256).alias("wording")))
+    # Texts are tokenized once; from here on a wording is its hash.
+    rows = staged(rows, "wordings")
     shared = (rows.groupBy("wording").agg(F.min("user_id").alias("first"), F.max("user_id").alias("last"))
               .where(F.col("first") != F.col("last")).drop("last"))
-    copied = rows.join(shared, "wording")
+    copied = staged(rows.join(shared, "wording"), "shared-wordings")
     groups = connected_groups(copied.select(F.col("user_id").alias("a"), F.col("first").alias("b")))
     counts = copied.groupBy("user_id").agg(F.count_distinct("review_id").alias("copied_reviews"))
     sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("ring_size"))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from revlens.functions import dates, ratings, text
 from revlens.operators import prepare, quality, words
-from revlens.session import new_work_dir
 from revlens.sources import profiles, tables
+from revlens.sources.sinks import staged
 
 #: Reviews of a year that must hold a word before it can rise.
 LEAST_REVIEWS = 5
@@ -133,9 +133,7 @@ def category_bundles(spark: SparkSession, tables_dir: str, percent: int = 1) ->
         return spark.createDataFrame([], "bundle string, size int, businesses bigint, lift double")
     # Half a business below the bound, so that no rounding decides.
     support = max(0.0, (-(-n * percent // 100) - 0.5) / n)
-    path = new_work_dir(spark, "category-sets")
-    FPGrowth(itemsCol="items", minSupport=support).fit(lists).freqItemsets.write.parquet(path)
-    sets = spark.read.parquet(path)
+    sets = staged(FPGrowth(itemsCol="items", minSupport=support).fit(lists).freqItemsets, "category-sets")
     single = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), (F.col("freq") / n).alias("share"))
     bundles = (sets.where(F.size("items") > 1)
                .select(F.array_join(F.array_sort("items"), ";").alias("bundle"), F.size("items").alias("size"),
