@@ -21,6 +21,8 @@ from revlens.llm.batches import ranges, slices, texts_of
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: The split pattern published with the vocabulary.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: The vocabulary's one special token, which has its id wherever it stands in a text.
+SPECIAL = {"<|endoftext|>": 50256}
 WHITE = r"[\s\x0b\x{85}\p{Z}]"
 #: A space between white space (or the end) on both sides, where cutting could change the ids.
 UNSAFE_CUT = rf"{WHITE} (?:{WHITE}|$)"
@@ -38,20 +40,21 @@ def tokenizer_folder(folder: str | None = None) -> str:
 
 
 class ColumnEncoder:
-    """Encodes text columns; strings of special tokens inside texts are ordinary text."""
+    """Encodes text columns."""
 
     def __init__(self, folder: str) -> None:
         with open(os.path.join(folder, RANKS_FILE), "rb") as lines:
             ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
         self._encoding = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks,
-                                           special_tokens={})
+                                           special_tokens=SPECIAL)
+        ranks |= {word.encode(): rank for word, rank in SPECIAL.items()}
         self.byte_lengths = np.zeros(max(ranks.values()) + 1, np.int64)
         for word, rank in ranks.items():
             self.byte_lengths[rank] = len(word)
         self._forget()
 
     def _ids(self, text: str) -> np.ndarray:
-        return self._encoding.encode_to_numpy(text, disallowed_special=()).astype(np.uint16)
+        return self._encoding.encode_to_numpy(text, allowed_special="all").astype(np.uint16)
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())

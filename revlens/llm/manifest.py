@@ -80,8 +80,9 @@ def climbed(nodes: DataFrame, levels: int) -> DataFrame:
     # All rows of a node share the siblings that its first row holds.
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     shared = nodes.select("*", *(F.last(step, ignorenulls=True).over(so_far).alias(f"all_{step}") for step in steps))
-    return (shared.withColumn("path", F.array_compact(F.array(*(f"all_{step}" for step in steps))))
-            .withColumn("top", F.col(f"node{levels}")).drop(f"node{levels}", *steps, *(f"all_{step}" for step in steps)))
+    spread = [f"all_{step}" for step in steps]
+    return (shared.withColumn("path", F.array_compact(F.array(*spread)))
+            .withColumn("top", F.col(f"node{levels}")).drop(f"node{levels}", *steps, *spread))
 
 
 def built(nodes: DataFrame, levels: int) -> list[DataFrame]:

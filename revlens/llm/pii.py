@@ -291,9 +291,10 @@ def with_surrogates(documents: DataFrame, key: str, column: str = "text",
     E-mail and IP addresses, phone, card, bank and national numbers, passwords and
     keys, and persons are replaced; card and bank numbers only if their checksum is right. A
     person is a title or a listed given name with the capitalised words after it, or two such
-    words beside what persons do, as in "met". Their names are then replaced in the whole text. Places
-    and institutions stay. Texts without all these stay as they are, null texts null, and no rows give no rows. ``count`` names a new column with the number of
-    replaced entities. The key decides the surrogates; keep it secret.
+    words beside what persons do, as in "met". Their names are then replaced in the whole text.
+    Places and institutions stay. Texts without all these stay as they are, null texts null, and no
+    rows give no rows. ``count`` names a new column with the number of replaced entities. The key
+    decides the surrogates; keep it secret.
     """
     if count in documents.columns:
         raise ValueError(f"column exists already: {count}")

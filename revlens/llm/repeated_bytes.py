@@ -142,7 +142,10 @@ def text_blocks(documents: DataFrame) -> DataFrame:
     name = f"text_blocks_{uuid4().hex}"
     (blocks.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block")
      .option("path", new_work_dir(spark, "text-blocks")).saveAsTable(name))
-    return spark.table(name)
+    saved = spark.table(name)
+    # The catalog is only needed to tell how the files are bucketed; they stay where they are.
+    spark.sql(f"DROP TABLE {name}")
+    return saved
 
 
 def block_text(row: dict) -> tuple[np.ndarray, np.ndarray]:

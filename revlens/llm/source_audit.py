@@ -93,8 +93,8 @@ def transducers(vocabulary: DataFrame, term_bytes: int) -> DataFrame:
 
         def piece() -> pa.RecordBatch:
             made = Transducer.of(keys)
-            return pa.RecordBatch.from_pylist([{
-                "first": first, **{name: getattr(made, name).tobytes() for name in ("keys", "targets", "skipped", "final")}}])
+            parts = {name: getattr(made, name).tobytes() for name in ("keys", "targets", "skipped", "final")}
+            return pa.RecordBatch.from_pylist([{"first": first, **parts}])
 
         for batch in batches:
             for number, key in zip(*(column.to_pylist() for column in batch.columns), strict=True):
@@ -188,9 +188,9 @@ def counts_by_source(documents: DataFrame, vocabulary: DataFrame, term_bytes: in
         room -= used
     found = None
     for firsts in passes or [[]]:
-        held = [(row["first"], Transducer(*(np.frombuffer(row[name], np.int64) for name in ("keys", "targets", "skipped")),
-                                          np.frombuffer(row["final"], bool)))
-                for row in pieces.where(F.col("first").isin(firsts)).collect()]
+        held = [(row["first"], Transducer(
+            *(np.frombuffer(row[name], np.int64) for name in ("keys", "targets", "skipped")),
+            np.frombuffer(row["final"], bool))) for row in pieces.where(F.col("first").isin(firsts)).collect()]
         made = term_counts(documents, held)
         found = made if found is None else found.union(made)
     return found.groupBy("lang", "source", "number").agg(F.sum("n").alias("n"))
@@ -272,5 +272,6 @@ def source_audit(documents: DataFrame, least: int = LEAST_DOCUMENTS, listed: int
     # Numbers follow the order of the terms themselves.
     top = more.withColumn("rank", F.row_number().over(by_source.orderBy(F.desc("value"), "number")))
     top = top.where(F.col("rank") <= listed).join(vocabulary.select("number", F.col("term").alias("item")), "number")
-    return pairs.withColumn("part", F.lit("pair")).unionByName(top.drop("number").withColumn("part", F.lit("term"))).select(
-        "lang", "source", "part", "item", F.col("value").cast("long").alias("value"), F.col("rank").cast("int").alias("rank"))
+    both = pairs.withColumn("part", F.lit("pair")).unionByName(top.drop("number").withColumn("part", F.lit("term")))
+    return both.select("lang", "source", "part", "item", F.col("value").cast("long").alias("value"),
+                       F.col("rank").cast("int").alias("rank"))

@@ -176,10 +176,14 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, most_rows: int = LABEL
         return {"": float(np.log(totals[1] / totals[0]))}
 
     # At most ``most_rows`` short lists of the chosen features.
-    rows = labelled_features(texts, names).collect()
-    own, other = (np.array([(i, number) for i, row in enumerate(rows) for number in (row[side] or ())],
-                           np.int64).reshape(-1, 2) for side in ("own", "other"))
-    weights, bias = fitted(own, other, np.array([row["toxic"] for row in rows]), fairness, ridge, rounds)
+    table = labelled_features(texts, names).toArrow().combine_chunks()
+
+    def pairs(side: str) -> np.ndarray:
+        lists = table.column(side).combine_chunks()
+        lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+        return np.stack([np.repeat(np.arange(len(lists)), lengths), lists.flatten().to_numpy()], axis=1)
+
+    weights, bias = fitted(pairs("own"), pairs("other"), table.column("toxic").to_numpy(), fairness, ridge, rounds)
     return {"": bias} | dict(zip(names, map(float, weights), strict=False))
 
 
