@@ -24,14 +24,16 @@ def ingest_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def review_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct review rows that validation rejects, with the first rule each breaks."""
-    return quality.rejected_reviews(quality.checked_reviews(tables.reviews(spark, tables_dir)))
+    # Only whether there is a text matters here, so no text is shuffled.
+    reviews = tables.reviews(spark, tables_dir).withColumn("text", F.when(F.col("text").isNotNull(), F.lit("")))
+    return quality.rejected_reviews(quality.checked_reviews(reviews))
 
 
 def run_review_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Write the typed table and the quarantine; a rerun adds only the rows that are new."""
-    checked = quality.checked_reviews(tables.reviews(spark, tables_dir))
-    _add_new(spark, quality.valid_reviews(checked), f"{out_dir}/reviews", ["review_id", "ingested_at"])
-    _add_new(spark, quality.rejected_reviews(checked), f"{out_dir}/quarantine", ["review_id", "ingested_at"])
+    keys = list(quality.REVIEW_KEY)
+    _add_new(spark, ingest_reviews(spark, tables_dir), f"{out_dir}/reviews", keys)
+    _add_new(spark, review_quarantine(spark, tables_dir), f"{out_dir}/quarantine", keys)
 
 
 def _add_new(spark: SparkSession, df: DataFrame, path: str, keys: list[str]) -> None:

@@ -29,7 +29,7 @@ def _bursts_among(reviews: DataFrame, pending: DataFrame) -> DataFrame:
 
 
 def judged_pending(reviews: DataFrame, pending: DataFrame) -> DataFrame:
-    """Distinct pending rows with the ``reason`` to reject them or NULL, and whether they are ``published`` already."""
+    """Distinct pending rows with the ``reason`` to reject them or NULL, and whether each is ``published`` already."""
     rows = quality.distinct_versions(pending.select(*tables.REVIEW_COLUMNS))
     # The few pending keys are looked for in the feed, not the other way round.
     published = (reviews.select(KEY).join(rows.select(KEY), KEY, "left_semi").distinct()
@@ -37,7 +37,8 @@ def judged_pending(reviews: DataFrame, pending: DataFrame) -> DataFrame:
     flagged = _bursts_among(reviews, pending).withColumn("burst", F.lit(True))
     rows = rows.join(published, KEY, "left").join(flagged, "review_id", "left")
     reason = F.coalesce(quality.rejection_reason(rows), F.when(F.col("burst"), F.lit(SPAM)))
-    return rows.select(*tables.REVIEW_COLUMNS, reason.alias("reason"), F.coalesce("published", F.lit(False)).alias("published"))
+    return rows.select(*tables.REVIEW_COLUMNS, reason.alias("reason"),
+                       F.coalesce("published", F.lit(False)).alias("published"))
 
 
 def run_report_refresh(spark: SparkSession, tables_dir: str, out_dir: str, totals_dir: str | None = None) -> DataFrame:
@@ -53,7 +54,8 @@ def run_report_refresh(spark: SparkSession, tables_dir: str, out_dir: str, total
     reviews, businesses = tables.reviews(spark, tables_dir), tables.businesses(spark, tables_dir)
     sinks.write_table(judged_pending(reviews, tables.pending_reviews(spark, tables_dir)), f"{out_dir}/judged")
     judged = spark.read.parquet(f"{out_dir}/judged")
-    sinks.write_table(judged.where("reason is null and not published").drop("reason", "published"), f"{out_dir}/reviews")
+    new = judged.where("reason is null and not published")
+    sinks.write_table(new.drop("reason", "published"), f"{out_dir}/reviews")
     sinks.write_table(judged.where("reason is not null").drop("published"), f"{out_dir}/quarantine")
 
     accepted = spark.read.parquet(f"{out_dir}/reviews")
@@ -102,4 +104,5 @@ def report_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     by_year = (counts.withColumn("year", F.explode(F.sequence("first_year", "last_year")))
                .groupBy("year", *GROUP).agg(F.sum("n").alias("n")))
     ranked = words.top_k(by_year, ["year", "cuisine", "polarity"], "word", profile.top_k_of(), k_key="cuisine")
-    return ranked.select(F.make_date("year", F.lit(1), F.lit(1)).alias("as_of"), "cuisine", "polarity", "rank", "word", "n")
+    turn = F.make_date("year", F.lit(1), F.lit(1))
+    return ranked.select(turn.alias("as_of"), "cuisine", "polarity", "rank", "word", "n")

@@ -78,7 +78,8 @@ def rating_shift_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     whole = Window.partitionBy("business_id")
     earlier = whole.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     by_day = by_day.select(
-        "business_id", "day", *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"{name}_before") for name in ("n", "sum")),
+        "business_id", "day",
+        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"{name}_before") for name in ("n", "sum")),
         *(F.sum(name).over(whole).alias(f"all_{name}") for name in ("n", "sum", "squares")))
     # n squared times the variance, which is 0 if all ratings are equal.
     by_day = by_day.withColumn("spread", F.expr("all_n * all_squares - all_sum * all_sum")).where("spread > 0")
@@ -92,7 +93,8 @@ def rating_shift_points(spark: SparkSession, tables_dir: str) -> DataFrame:
              .withColumn("head", F.col("sum_before") + F.col("sum_today"))
              .withColumn("gap", F.expr("abs(all_n * head - k * all_sum)")))
     best = steps.groupBy("business_id").agg(F.max_by(
-        F.struct("written_at", "k", "head", "gap", "all_n", "all_sum", "spread"), F.struct("gap", -F.col("k"))).alias("at"))
+        F.struct("written_at", "k", "head", "gap", "all_n", "all_sum", "spread"),
+        F.struct("gap", -F.col("k"))).alias("at"))
     n, k, head = F.col("all_n"), F.col("k"), F.col("head")
     return best.select("business_id", "at.*").withColumn(
         "strength", F.col("gap") / F.sqrt(F.col("spread").cast("double") * n)).select(
@@ -134,7 +136,8 @@ def category_bundles(spark: SparkSession, tables_dir: str, percent: int = 1) ->
     # Half a business below the bound, so that no rounding decides.
     support = max(0.0, (-(-n * percent // 100) - 0.5) / n)
     sets = staged(FPGrowth(itemsCol="items", minSupport=support).fit(lists).freqItemsets, "category-sets")
-    single = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), (F.col("freq") / n).alias("share"))
+    single = sets.where(F.size("items") == 1).select(
+        F.col("items")[0].alias("item"), (F.col("freq") / n).alias("share"))
     bundles = (sets.where(F.size("items") > 1)
                .select(F.array_join(F.array_sort("items"), ";").alias("bundle"), F.size("items").alias("size"),
                        F.col("freq").alias("businesses"), F.explode("items").alias("item"))

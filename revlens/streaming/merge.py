@@ -86,6 +86,7 @@ def merge_daily_batches(spark: SparkSession, reviews: DataFrame, target: str, ma
     start = F.timestamp_micros(F.unix_date(F.lit(first)).cast("bigint") * dates.MICROS_PER_DAY)
     end = F.timestamp_micros((F.unix_date(F.lit(last)) + 1).cast("bigint") * dates.MICROS_PER_DAY)
     rows = (reviews.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < end))
-            .withColumn("day", dates.utc_day(F.col("ingested_at"))).join(F.broadcast(batch.select("day")), "day", "left_semi"))
+            .withColumn("day", dates.utc_day(F.col("ingested_at")))
+            .join(F.broadcast(batch.select("day")), "day", "left_semi"))
     add_versions(spark, rows.drop("day"), target)
     batch.coalesce(1).write.mode("append").parquet(f"{target}/days")
