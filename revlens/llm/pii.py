@@ -41,10 +41,11 @@ ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUV
 HEX = ["0123456789abcdef", "0123456789ABCDEF"]
 AREA = ["01", "23456789"]
 
+#: Long runs without a gap are read once: an address only begins where its run does.
 #: The name of a secret may be part of a longer one, as in DB_PASSWORD, access_token or secretKey.
 PATTERNS = re.compile(r"""
-    (?P<email>[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})
-  | (?=[APSTapst])(?i:token|password|passwd|secret|api[_-]?key)(?:(?:[\d_-]|(?<=[a-z])[A-Z])[\w-]*)?
+    (?<![\w.%+-])(?P<email>[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})
+  | (?=[APSTapst])(?i:token|password|passwd|secret|api[_-]?key)(?:(?:[\d_-]|(?<=[a-z])[A-Z])[\w-]{0,60}+)?
     ["']?\s*[=:]\s*["']?(?P<secret>(?=[A-Za-z+/_-]*\d)[\w+/-]{6,}|[\w+/-]{12,})
   | \b(?P<access_key>(?:AKIA|ASIA)[0-9A-Z]{16})\b
   | (?<![\d.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d))(?!\.?\d)
@@ -83,7 +84,7 @@ NO_PERSONS = frozenset(
     "Company Corporation Inc Ltd Group Press Times Post Journal News Prize Award Nations United National International".split())
 #: A given name that is followed by more capitalised words, or such words after a title or beside a deed.
 PERSON = re.compile(
-    rf"\b(?:(?P<titled>(?:{'|'.join(TITLES)})\.? {INITIALS}{PARTICLES}{NAME}{FURTHER}*)"
+    rf"(?<!\w)(?<!\w[-'’])(?:(?P<titled>(?:{'|'.join(TITLES)})\.? {INITIALS}{PARTICLES}{NAME}{FURTHER}*)"
     rf"|(?:{'|'.join(GIVEN)})(?:-{NAME})?{FURTHER}+"
     rf"|(?!(?:{'|'.join(NO_NAMES)})\b){NAME}{FURTHER}+(?= (?:{'|'.join(DEEDS)})\b)"
     rf"|(?:{'|'.join(f'(?<={word} )' for word in ADDRESSED)})(?!(?:{'|'.join(NO_NAMES)})\b){NAME}{FURTHER}+)")
