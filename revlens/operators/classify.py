@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, Tokenizer
+from pyspark.ml.feature import IDF, HashingTF, Tokenizer, VarianceThresholdSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,6 +79,20 @@ def declared_classes(label: str, classes: int) -> Column:
     return F.col(label).alias(label, metadata={"ml_attr": {"type": "nominal", "num_vals": classes}})
 
 
+def varying_features(weighted: DataFrame, regression: LogisticRegression):
+    """A stage that keeps only features which vary, as a list, and the regression that reads its output.
+
+    A constant feature gets the coefficient 0 in any case. Without such features, each pass sends the driver
+    one gradient for the terms in use, not for every hashed slot. The list is empty if
+    most slots are in use, when a selection costs more than it saves.
+    """
+    column = regression.getFeaturesCol()
+    selector = VarianceThresholdSelector(featuresCol=column, outputCol="varying").fit(weighted)
+    if not 0 < len(selector.selectedFeatures) <= weighted.schema[column].metadata["ml_attr"]["num_attrs"] // 2:
+        return [], regression
+    return [selector], regression.copy({regression.featuresCol: "varying"})
+
+
 def fit(train: DataFrame, estimator: Pipeline, classes: int) -> PipelineModel:
     """Fit on the training rows' term counts.
 

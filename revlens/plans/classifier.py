@@ -261,10 +261,12 @@ def classifier_param_search(spark: SparkSession, tables_dir: str,
         for held_out in range(folds):
             learned, judged = data.where(F.col("fold") != held_out), data.where(F.col("fold") == held_out)
             weights = idf.fit(learned)
+            selection, own_regression = classify.varying_features(weights.transform(learned), regression)
+            features = PipelineModel([weights, *selection])
             for reg_param, max_iter in grid:
-                model = regression.copy({regression.regParam: reg_param, regression.maxIter: max_iter}) \
-                    .fit(weights.transform(learned))
-                found[reg_param, max_iter].append(accuracy.evaluate(model.transform(weights.transform(judged))))
+                model = own_regression.copy({regression.regParam: reg_param, regression.maxIter: max_iter}) \
+                    .fit(features.transform(learned))
+                found[reg_param, max_iter].append(accuracy.evaluate(model.transform(features.transform(judged))))
     finally:
         data.unpersist()
     rows = [(float(reg_param), int(max_iter), sum(found[reg_param, max_iter]) / folds)
