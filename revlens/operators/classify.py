@@ -103,10 +103,13 @@ def fit(train: DataFrame, estimator: Pipeline, classes: int) -> PipelineModel:
     counted = tf.transform(tokenizer.transform(train)).select(
         tf.getOutputCol(), declared_classes(regression.getLabelCol(), classes)).persist()
     try:
-        fitted = Pipeline(stages=[idf, regression]).fit(counted)
+        weights = idf.fit(counted)
+        weighted = weights.transform(counted)
+        selection, regression = varying_features(weighted, regression)
+        fitted = Pipeline(stages=[*selection, regression]).fit(weighted)
     finally:
         counted.unpersist()
-    return PipelineModel([tokenizer, tf, *fitted.stages])
+    return PipelineModel([tokenizer, tf, weights, *fitted.stages])
 
 
 def probability_rows(scored: DataFrame, *keys: str) -> DataFrame:

@@ -100,3 +100,15 @@ def test_classes_without_examples_keep_their_place(spark):
     model = classify.fit(rows, classify.pipeline(num_features=64), classes=7)
     probabilities = classify.probability_rows(model.transform(rows), "text")
     assert {r["label_id"] for r in probabilities.collect()} == set(range(7))
+
+
+def test_model_has_coefficients_only_for_features_that_vary(spark):
+    # Made-up reviews; "and" stands once in each and so tells nothing.
+    rows = spark.createDataFrame([("good and pizza", 1), ("hot and noodles", 3), ("fresh and pizza", 1),
+                                  ("and noodles", 3)], "text string, label int")
+    estimator = classify.pipeline(num_features=4096)
+    model, plain = classify.fit(rows, estimator, classes=4), estimator.fit(rows)
+    assert model.stages[-1].numFeatures == 5 and plain.stages[-1].numFeatures == 4096
+    found, want = ({(r["text"], r["label_id"]): r["probability"] for r in
+                    classify.probability_rows(m.transform(rows), "text").collect()} for m in (model, plain))
+    assert found == pytest.approx(want, abs=1e-6)
