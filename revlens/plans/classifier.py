hashed_term_features: hash terms before dropping repeated rows

Symptom: hashed_term_features shuffled 3.7 times as many bytes as it read.
Fix: the terms are hashed and counted before that shuffle, so only slots and counts are shuffled and sorted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1356 -> 724 s, shuffle 3.88 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 31 -> 32 s, peak JVM execution memory of a task 136 -> 210 MB; at 6 GB of input CPU 6160 -> 3934 s, shuffle 23.28 -> 8.32 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 5.61 GB, longest task 43 -> 44 s, peak JVM execution memory of a task 239 -> 138 MB; with hot keys, at 1 GB of input CPU 1223 -> 712 s, shuffle 3.88 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 21 -> 33 s, peak JVM execution memory of a task 136 -> 210 MB.

@@ -161,9 +161,12 @@ def hashed_term_features(spark: SparkSession, tables_dir: str,
     The slots come from ``HashingTF`` itself, so they are the model's
     features by construction; the sparse vector is read back as its
     ``(indices, values)`` struct through JSON, entirely inside the JVM.
+    Terms are hashed before repeated rows are dropped, since counts are much
+    smaller to shuffle and sort than the terms themselves.
     """
-    versions = quality.distinct_versions(prepared.ml_review_tokens(spark, tables_dir))
-    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features).transform(versions)
+    counted = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features).transform(
+        prepared.ml_review_tokens(spark, tables_dir))
+    tf = quality.distinct_versions(counted.drop("tokens"))
     sparse = F.from_json(F.to_json(F.struct("tf")), SPARSE_VECTOR_JSON)["tf"]
     pairs = F.arrays_zip(sparse["indices"].alias("slot"), sparse["values"].alias("value"))
     return tf.select("review_id", "ingested_at", F.inline(pairs)).select(

@@ -83,6 +83,20 @@ def test_feature_slots_match_hashing_tf(spark, scratch):
     assert slots == {tf.indexOf(t.lower()) for t in terms[1:]}
 
 
+def test_hashed_features_of_repeated_empty_and_missing_texts(spark, scratch):
+    # Made-up reviews: one delivered twice, one edited, one empty, one without text and one without a business.
+    first, later = dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 2)
+    rows = [("r1", "b1", "Good good pizza", first), ("r1", "b1", "Good good pizza", first),
+            ("r1", "b1", "pizza", later), ("r2", "b1", "", first), ("r3", "b1", None, first), ("r4", None, "ok", first)]
+    spark.createDataFrame(rows, "review_id string, business_id string, text string, ingested_at timestamp") \
+        .write.parquet(f"{scratch}/reviews.parquet")
+    slot = HashingTF(numFeatures=262_144).indexOf
+    found = sorted(map(tuple, classifier.hashed_term_features(spark, scratch).collect()))
+    assert found == sorted([("r1", first, slot("good"), 2.0), ("r1", first, slot("pizza"), 1.0),
+                            ("r1", later, slot("pizza"), 1.0), ("r2", first, slot(""), 1.0),
+                            ("r4", first, slot("ok"), 1.0)])
+
+
 def test_hashed_features_sum_to_token_counts(spark):
     d = tables_dir("sf0.01")
     feats = classifier.hashed_term_features(spark, d).groupBy("review_id", "ingested_at") \

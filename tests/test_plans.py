@@ -32,6 +32,11 @@ def test_hashed_features_stay_in_the_jvm(spark):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
+def test_hashed_features_are_shuffled_without_their_terms(spark):
+    plan = _plan(classifier.hashed_term_features(spark, tables_dir("sf0.001")))
+    assert plan.count("Exchange") == 1 and "tokens" not in plan.split("Exchange")[0]
+
+
 def test_reviews_are_sorted_once_to_drop_repeats(spark):
     for query in (feed.ingest_reviews, feed.latest_review_versions):
         plan = _plan(query(spark, tables_dir("sf0.001")))
