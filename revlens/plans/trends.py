@@ -15,6 +15,8 @@ from revlens.sources.sinks import staged
 LEAST_REVIEWS = 5
 #: A shift is significant beyond this strength: the 95 % point of its distribution in steady ratings.
 SIGNIFICANT = 1.36
+#: Tasks that count the words of one task's share of the feed, which take far more memory than its compressed text.
+COUNTING_TASKS = 8
 
 
 def rising_cuisine_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -50,13 +52,19 @@ def rising_cuisine_words(spark: SparkSession, tables_dir: str, k: int = 10) -> D
 
 
 def business_weekly_top_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """Top words of each business's positive and negative reviews per week of writing, by its Monday."""
+    """Top words of each business's positive and negative reviews per week of writing, by its Monday.
+
+    Few words repeat within a week of one business, so counting them before the shuffle would only fill
+    memory. Words are shuffled once, by week, to several times as many tasks as read the feed, and each
+    task counts and ranks its own weeks.
+    """
     stops = profiles.load_stop_words(spark, tables_dir, profiles.FULL)
     day = dates.utc_day(dates.parse_written_at(F.col("date")))
     dated = (tables.reviews(spark, tables_dir).withColumn("week", F.trunc(day, "week")).where("week is not null"))
     exploded = text.explode_report_words(prepare.polar_reviews(dated, "week"), "text", stops)
     keys = ["business_id", "week", "polarity"]
-    counts = exploded.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("n"))
+    tasks = max(1, COUNTING_TASKS * dated.rdd.getNumPartitions())
+    counts = exploded.repartition(tasks, *keys).groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("n"))
     return words.top_k(counts, keys, "word", k).select(*keys, "rank", "word", "n")
 
 

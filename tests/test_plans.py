@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from revlens.plans import analytics, classifier, feed, reports
+from revlens.plans import analytics, classifier, feed, reports, trends
 from tests.conftest import tables_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -37,6 +37,12 @@ def test_hashed_features_are_shuffled_without_their_terms(spark):
     assert plan.count("Exchange") == 1 and "tokens" not in plan.split("Exchange")[0]
 
 
+def test_weekly_words_are_shuffled_once_and_counted_after(spark):
+    plan = _plan(trends.business_weekly_top_words(spark, tables_dir("sf0.001")))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "HashAggregate" not in plan.split("Exchange hashpartitioning")[1]
+
+
 def test_reviews_are_sorted_once_to_drop_repeats(spark):
     for query in (feed.ingest_reviews, feed.latest_review_versions):
         plan = _plan(query(spark, tables_dir("sf0.001")))

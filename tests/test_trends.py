@@ -68,6 +68,23 @@ def test_weekly_words_equal_plain_counting(spark, sf):
     assert len(found) == len(expected) and set(map(tuple, found)) == expected
 
 
+def test_weekly_words_of_repeated_empty_and_missing_values(spark, scratch):
+    # Made-up reviews: one delivered twice, the others each without a business, text, word, date or rating.
+    rows = [("b1", "5", "2021-01-03", "Pizza pizza curry"), ("b1", "5", "2021-01-03", "Pizza pizza curry"),
+            (None, "5", "2021-01-03", "pizza"), ("b1", "5", "2021-01-03", None), ("b1", "5", "2021-01-03", ""),
+            ("b1", "5", None, "pizza"), ("b1", None, "2021-01-03", "pizza"), ("b1", "1", "2021-01-04", "curry")]
+    reviews = spark.createDataFrame(rows, "business_id string, stars string, date string, text string")
+    for name, feed in (("some", reviews), ("none", reviews.limit(0))):
+        feed.write.parquet(f"{scratch}/{name}/reviews.parquet")
+        for table in ("cuisine_keywords", "stop_words"):
+            spark.read.parquet(f"{tables_dir('sf0.001')}/{table}.parquet").write.parquet(f"{scratch}/{name}/{table}.parquet")
+    sunday, monday = dt.date(2020, 12, 28), dt.date(2021, 1, 4)
+    found = trends.business_weekly_top_words(spark, f"{scratch}/some").collect()
+    assert sorted(map(tuple, found)) == [("b1", sunday, "Positive", 1, "pizza", 4), ("b1", sunday, "Positive", 2, "curry", 2),
+                                         ("b1", monday, "Negative", 1, "curry", 1)]
+    assert trends.business_weekly_top_words(spark, f"{scratch}/none").collect() == []
+
+
 def shift(own: list[tuple[dt.datetime, str, int]]) -> tuple:
     own = sorted(own)
     values = [value for _, _, value in own]
