hashed_term_features: read feature vectors without JSON

Symptom: hashed_term_features spent much of its CPU time after its shuffle, turning vectors into rows.
Evidence: each vector was written as JSON and parsed again to reach its slots and counts: 33 of 61 CPU seconds over 0.10 GB fell in that stage.
Fix: unwrap_udt gives the vector's own arrays.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1356 -> 724 s, shuffle 3.88 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 31 -> 32 s, peak JVM execution memory of a task 136 -> 210 MB; at 6 GB of input CPU 6160 -> 3934 s, shuffle 23.28 -> 8.32 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 5.61 GB, longest task 43 -> 44 s, peak JVM execution memory of a task 239 -> 138 MB; with hot keys, at 1 GB of input CPU 1223 -> 712 s, shuffle 3.88 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 21 -> 33 s, peak JVM execution memory of a task 136 -> 210 MB.

@@ -160,23 +160,19 @@ def hashed_term_features(spark: SparkSession, tables_dir: str,
 
     The slots come from ``HashingTF`` itself, so they are the model's
     features by construction; the sparse vector is read back as its
-    ``(indices, values)`` struct through JSON, entirely inside the JVM.
+    ``(indices, values)`` struct, entirely inside the JVM.
     Terms are hashed before repeated rows are dropped, since counts are much
     smaller to shuffle and sort than the terms themselves.
     """
     counted = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features).transform(
         prepared.ml_review_tokens(spark, tables_dir))
     tf = quality.distinct_versions(counted.drop("tokens"))
-    sparse = F.from_json(F.to_json(F.struct("tf")), SPARSE_VECTOR_JSON)["tf"]
+    sparse = F.unwrap_udt("tf")
     pairs = F.arrays_zip(sparse["indices"].alias("slot"), sparse["values"].alias("value"))
     return tf.select("review_id", "ingested_at", F.inline(pairs)).select(
         "review_id", "ingested_at", F.col("slot").cast("int"), F.col("value").cast("double"))
 
 
-# The JSON form of an ML vector: its UDT storage struct.
-SPARSE_VECTOR_JSON = "tf struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
-
-
 def polarity_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current review versions with text and a 1, 2, 4 or 5 rating, labelled 1 for 4 and up."""
     latest = quality.latest_versions(tables.reviews(spark, tables_dir))

@@ -35,6 +35,7 @@ def test_hashed_features_stay_in_the_jvm(spark):
 def test_hashed_features_are_shuffled_without_their_terms(spark):
     plan = _plan(classifier.hashed_term_features(spark, tables_dir("sf0.001")))
     assert plan.count("Exchange") == 1 and "tokens" not in plan.split("Exchange")[0]
+    assert "json" not in plan
 
 
 def test_weekly_words_are_shuffled_once_and_counted_after(spark):
